@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basket.functions.dates import in_period
-from basket.operators import clients, cohorts, products
+from basket.operators import clients, cohorts, feed, products
 from basket.schema import FACT_COLUMNS
-from basket.sources.tables import read_purchases, table_path
+from basket.sources.tables import read_fetches, read_purchases, table_path
 
 # The standard reporting period of the bundled reports: two full years.
 REPORT_START = dt.date(2023, 1, 1)
@@ -200,3 +200,75 @@ def approx_daily_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.to_date("purchase_datetime").alias("purchase_date"))
         .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("client_id", 0.005).alias("clients"))
     )
+
+
+# --- feed ------------------------------------------------------------------
+
+# The feed period of the bundled reports: source days 2025-01-01 .. 2025-03-31 (end exclusive).
+FEED_START = dt.date(2025, 1, 1)
+FEED_END = dt.date(2025, 4, 1)
+
+
+def fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's fetch log of ``tables_dir``."""
+    return read_fetches(spark, table_path(tables_dir, "feed_fetches"))
+
+
+def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.check_records(feed.decode_feed(fetches(spark, tables_dir)))
+
+
+def feed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer chosen for every day and page of the feed."""
+    return feed.feed_answers(fetches(spark, tables_dir))
+
+
+def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text rows of every record of the chosen answers."""
+    return feed.decode_feed(fetches(spark, tables_dir))
+
+
+def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records cast to the fact table's types."""
+    return feed.typed_records(feed.decode_feed(fetches(spark, tables_dir)))
+
+
+def record_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules broken by every feed record."""
+    return feed.record_violations(_checked(spark, tables_dir))
+
+
+def accepted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records passing every rule, as fact rows (created_at: now)."""
+    return feed.accepted_records(_checked(spark, tables_dir), dt.datetime.now().replace(microsecond=0))
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records breaking a rule, with raw values and reasons."""
+    return feed.rejected_records(_checked(spark, tables_dir))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day load outcome over the feed period."""
+    return feed.load_audit(fetches(spark, tables_dir), _checked(spark, tables_dir), FEED_START, FEED_END)
+
+
+def missing_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of the feed period to request again."""
+    return feed.missing_feed_days(fetches(spark, tables_dir), FEED_START, FEED_END)
+
+
+def feed_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undeclared and missing fields in the chosen answers."""
+    return feed.feed_schema_check(fetches(spark, tables_dir))
+
+
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records whose purchase date is not their requested day."""
+    accepted = feed.accepted_records(_checked(spark, tables_dir), dt.datetime.now().replace(microsecond=0))
+    return feed.late_records(accepted)
+
+
+def refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the chosen answer of a re-fetched page differs from its first usable answer."""
+    return feed.refetch_changes(fetches(spark, tables_dir))
