@@ -30,6 +30,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basket.session import shared_dir
+
 # (column name, ascending?)
 OrderKey = tuple[str, bool]
 
@@ -127,8 +129,10 @@ def ordered_prefix(
     running sum up to this row) and ``_total_<name>`` (the group's total).
     ``order`` must be a total order: equal keys would get arbitrary ranks.
 
-    The input is read three times (count, sample, compute); persist it first
-    when it is expensive to recompute.
+    The input is read three times (count, sample, compute), so it is first
+    materialised with a reliable ``checkpoint()`` in the shared checkpoint
+    folder: the three reads see the same rows, and a lost executor does
+    not recompute the plan upstream of the ordering.
     """
     sums = dict(sums or {})
     group_cols = list(group_cols)
@@ -138,6 +142,8 @@ def ordered_prefix(
         df = df.withColumn("_whole", F.lit(0))
         group_cols = ["_whole"]
     full_order: list[OrderKey] = [(g, True) for g in group_cols] + list(order)
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     rows = df.count()
     bounds = sample_boundaries(df, full_order, rows, rows_per_bucket, max_buckets)
 

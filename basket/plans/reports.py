@@ -9,14 +9,17 @@ analyses themselves live in :mod:`basket.operators` and take any period.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basket.functions.dates import in_period
-from basket.operators import clients, cohorts, feed, products
+from basket.operators import clients, cohorts, feed, history, products
+from basket.operators import presets as preset_ops
+from basket.plans import dashboard, loads
 from basket.schema import FACT_COLUMNS
-from basket.sources.tables import read_fetches, read_purchases, table_path
+from basket.session import job_dir
+from basket.sources.tables import read_fetches, read_presets, read_purchases, table_path
 
 # The standard reporting period of the bundled reports: two full years.
 REPORT_START = dt.date(2023, 1, 1)
@@ -195,11 +198,7 @@ def cohort_cumulative_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and sketched distinct clients per purchase date over the whole history."""
-    return (
-        purchases(spark, tables_dir)
-        .groupBy(F.to_date("purchase_datetime").alias("purchase_date"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("client_id", 0.005).alias("clients"))
-    )
+    return history.approx_daily_clients(purchases(spark, tables_dir))
 
 
 # --- feed ------------------------------------------------------------------
@@ -272,3 +271,136 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the chosen answer of a re-fetched page differs from its first usable answer."""
     return feed.refetch_changes(fetches(spark, tables_dir))
+
+
+# --- legacy table ----------------------------------------------------------
+
+# The wholesale account and a popular product: the keys the point lookups serve.
+WHOLESALE_CLIENT = 1000000007
+POPULAR_PRODUCT = 20000001
+# The day the time-range lookup returns.
+LOOKUP_FROM = dt.datetime(2024, 3, 1)
+LOOKUP_TO = dt.datetime(2024, 3, 2)
+
+
+def rows_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and revenue per purchase date and load date."""
+    return history.rows_by_load_day(purchases(spark, tables_dir))
+
+
+def client_repeat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients with repeated identical lines and the loads behind them."""
+    return history.client_repeat_lines(purchases(spark, tables_dir))
+
+
+def history_without_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy table without copies from reloaded days."""
+    return history.history_without_replays(purchases(spark, tables_dir))
+
+
+def history_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy rows breaking a rule of the fact table."""
+    return history.history_constraint_check(purchases(spark, tables_dir))
+
+
+def client_purchases_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the wholesale account."""
+    return history.lookup_client(purchases(spark, tables_dir), WHOLESALE_CLIENT)
+
+
+def product_purchases_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of a popular product."""
+    return history.lookup_product(purchases(spark, tables_dir), POPULAR_PRODUCT)
+
+
+def client_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All purchases of the popular product by the wholesale account."""
+    return history.lookup_client_product(purchases(spark, tables_dir), WHOLESALE_CLIENT, POPULAR_PRODUCT)
+
+
+def time_range_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase lines of one day by timestamp range."""
+    return history.lookup_time_range(purchases(spark, tables_dir), LOOKUP_FROM, LOOKUP_TO)
+
+
+# --- loads -----------------------------------------------------------------
+
+# Run date of the bundled daily load (it loads the day before).
+DAILY_RUN_DATE = dt.date(2025, 2, 10)
+
+
+def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the feed period into a fresh warehouse under the shared folder; the loaded rows."""
+    warehouse = job_dir(spark, "backfill")
+    return loads.backfill_load(spark, fetches(spark, tables_dir), warehouse, FEED_START, FEED_END)
+
+
+def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the day before the bundled run date into a fresh warehouse; the loaded rows."""
+    warehouse = job_dir(spark, "daily")
+    return loads.daily_load(spark, fetches(spark, tables_dir), warehouse, DAILY_RUN_DATE)
+
+
+def history_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the legacy table into a fresh fact table; the migrated rows."""
+    warehouse = job_dir(spark, "migration")
+    return loads.migrate_history(spark, purchases(spark, tables_dir), warehouse)
+
+
+def unified_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrated history plus the backfilled feed, in one fresh fact table, with their origin."""
+    warehouse = job_dir(spark, "unified")
+    loads.migrate_history(spark, purchases(spark, tables_dir), warehouse)
+    loads.backfill_load(spark, fetches(spark, tables_dir), warehouse, FEED_START, FEED_END)
+    return loads.unified_purchases(spark, warehouse)
+
+
+# --- presets and the dashboard ---------------------------------------------
+
+
+def presets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard presets of ``tables_dir``."""
+    return read_presets(spark, table_path(tables_dir, "report_presets"))
+
+
+def unified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History plus the feed period's accepted records, as one purchases frame (nothing written)."""
+    checked = feed.check_records(feed.decode_feed(feed.in_days(fetches(spark, tables_dir), FEED_START, FEED_END)))
+    loaded = feed.accepted_records(checked, dt.datetime.now().replace(microsecond=0))
+    return history.unified_purchases(history.history_migration(purchases(spark, tables_dir)), loaded)
+
+
+def preset_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity and first problem of every preset."""
+    return preset_ops.preset_validation(presets(spark, tables_dir)).select(
+        "preset_id", "analysis", "scale", "valid", "problem"
+    )
+
+
+def preset_abc_xyz(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ABC/XYZ of every valid ABC/XYZ preset over history and feed."""
+    return preset_ops.preset_abc_xyz(unified(spark, tables_dir), presets(spark, tables_dir))
+
+
+def preset_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM of every valid RFM preset over history and feed."""
+    return preset_ops.preset_rfm(unified(spark, tables_dir), presets(spark, tables_dir))
+
+
+def preset_cohort_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort LTV of every valid cohort LTV preset over history and feed."""
+    return preset_ops.preset_cohort_ltv(unified(spark, tables_dir), presets(spark, tables_dir))
+
+
+def preset_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort activity of every valid cohort activity preset over history and feed."""
+    return preset_ops.preset_cohort_activity(unified(spark, tables_dir), presets(spark, tables_dir))
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed period, migrate history, then refresh every dashboard result table."""
+    warehouse = job_dir(spark, "dashboard")
+    loads.migrate_history(spark, purchases(spark, tables_dir), warehouse)
+    loads.backfill_load(spark, fetches(spark, tables_dir), warehouse, FEED_START, FEED_END)
+    all_rows = loads.unified_purchases(spark, warehouse)
+    return dashboard.dashboard_refresh(spark, all_rows, presets(spark, tables_dir), os.path.join(warehouse, "results"))

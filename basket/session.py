@@ -22,7 +22,11 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "basket", conf: dict | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` (plus ``conf``); the UI stays off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
