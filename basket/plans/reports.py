@@ -19,6 +19,7 @@ from basket.operators import presets as preset_ops
 from basket.plans import dashboard, loads
 from basket.schema import FACT_COLUMNS
 from basket.session import job_dir
+from basket.sources import layout
 from basket.sources.tables import read_fetches, read_presets, read_purchases, table_path
 
 # The standard reporting period of the bundled reports: two full years.
@@ -404,3 +405,10 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads.backfill_load(spark, fetches(spark, tables_dir), warehouse, FEED_START, FEED_END)
     all_rows = loads.unified_purchases(spark, warehouse)
     return dashboard.dashboard_refresh(spark, all_rows, presets(spark, tables_dir), os.path.join(warehouse, "results"))
+
+
+def cluster_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the purchase history in the clustered layout (fresh folder) and read it back."""
+    path = os.path.join(job_dir(spark, "clustered"), "purchases")
+    layout.cluster_purchases(purchases(spark, tables_dir), path)
+    return layout.read_clustered(spark, path)
