@@ -142,21 +142,25 @@ def decode_feed(fetches: DataFrame, answers: DataFrame | None = None) -> DataFra
     the job, naming the fetch.
     """
     bodies = chosen_bodies(fetches, answers)
-    parsed = _decoded_records(F.col("body"))
-    usable = (F.col("http_status") == 200) & F.json_array_length("body").isNotNull()
-    failure = F.concat(F.lit("cannot decode chosen feed answer fetch_id="), F.col("fetch_id").cast("string"))
-    # The check only fires on usable answers, so it stays right wherever the
-    # optimizer evaluates it (filters inferred from the explode may run before
-    # the semi join); unusable bodies are never chosen.
-    records = (
-        F.when(usable & parsed.isNull(), F.raise_error(failure).cast(RECORDS_AS_TEXT))
-        .when(usable, parsed)
-        .otherwise(F.array().cast(RECORDS_AS_TEXT))
+    # Decoding is the CPU-heavy step and page bodies vary from "[]" to many
+    # megabytes: spread the chosen pages evenly over all cores, whatever the
+    # file layout of the fetch log.
+    spark = fetches.sparkSession
+    bodies = bodies.repartition(max(1, spark.sparkContext.defaultParallelism), "source_date", "page")
+    # A body that does not decode yields one NULL element; the check after the
+    # explode fails the job on it.  The check is a projection, so the optimizer
+    # never evaluates it on rows that the semi join drops.
+    marker = F.array(F.lit(None).cast(RAW_RECORD_SCHEMA))
+    decoded = bodies.select(
+        "source_date", "page", "fetch_id", F.coalesce(_decoded_records(F.col("body")), marker).alias("_records")
     )
-    decoded = bodies.select("source_date", "page", "fetch_id", records.alias("_records"))
     exploded = decoded.select(
         "source_date", "page", "fetch_id", F.posexplode("_records").alias("line_no", "_record")
     )
+    failure = F.concat(F.lit("cannot decode chosen feed answer fetch_id="), F.col("fetch_id").cast("string"))
+    exploded = exploded.withColumn(
+        "_record", F.when(F.col("_record").isNull(), F.raise_error(failure).cast(RAW_RECORD_SCHEMA)).otherwise(F.col("_record"))
+    )
     return exploded.select(
         "source_date",
         "page",

@@ -30,8 +30,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basket.session import shared_dir
-
 # (column name, ascending?)
 OrderKey = tuple[str, bool]
 
@@ -129,10 +127,11 @@ def ordered_prefix(
     running sum up to this row) and ``_total_<name>`` (the group's total).
     ``order`` must be a total order: equal keys would get arbitrary ranks.
 
-    The input is read three times (count, sample, compute), so it is first
-    materialised with a reliable ``checkpoint()`` in the shared checkpoint
-    folder: the three reads see the same rows, and a lost executor does
-    not recompute the plan upstream of the ordering.
+    The input is read three times (count, sample, compute): pass a frame
+    that is cheap to recompute, e.g. one derived from a checkpointed table
+    (the callers checkpoint their per-product or per-client tables).  Any
+    recomputation yields the same rows, and the bucket boundaries are
+    literals, so the three reads always agree.
     """
     sums = dict(sums or {})
     group_cols = list(group_cols)
@@ -142,8 +141,6 @@ def ordered_prefix(
         df = df.withColumn("_whole", F.lit(0))
         group_cols = ["_whole"]
     full_order: list[OrderKey] = [(g, True) for g in group_cols] + list(order)
-    shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
     rows = df.count()
     bounds = sample_boundaries(df, full_order, rows, rows_per_bucket, max_buckets)
 
@@ -243,9 +240,11 @@ def rank_within(
     rank_col: str,
     count_col: str | None = None,
     group_cols: Sequence[str] = (),
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a total order) within its group."""
-    out = ordered_prefix(df, order, None, group_cols).withColumnRenamed("_rank", rank_col)
+    out = ordered_prefix(df, order, None, group_cols, rows_per_bucket, max_buckets).withColumnRenamed("_rank", rank_col)
     if count_col:
         return out.withColumnRenamed("_n", count_col)
     return out.drop("_n")
