@@ -113,18 +113,20 @@ def cohort_ltv(purchases: DataFrame, start: DateLike, end: DateLike, order: bool
     return out.orderBy("cohort", "month") if order else out
 
 
-def approx_cohort_ltv(purchases: DataFrame, start: DateLike, end: DateLike, rsd: float = 0.005) -> DataFrame:
-    """:func:`cohort_ltv` with the buying clients counted by a HyperLogLog++ sketch.
-
-    The sketches merge in the final aggregation, so no cell ever holds a set
-    of client ids; revenue stays exact.  ``rsd`` is the sketch's relative
-    standard deviation (0.005 keeps the count within 2 % with overwhelming
-    probability).
+def approx_cohort_ltv(purchases: DataFrame, start: DateLike, end: DateLike, rsd: float | None = None) -> DataFrame:
+    """:func:`cohort_ltv` for very large client bases, with bounded work per (cohort, month).
+
+    Lines are reduced to client-months first; each client-month row is then
+    one buying client, so by default the count is a plain row count - exact
+    and as cheap as any sketch.  With ``rsd`` the clients are counted by a
+    HyperLogLog++ sketch of that relative error instead (small cells can
+    then miss by a client).  Revenue is always exact.
     """
     months = client_month_revenue(purchases.where(in_period(start, end)))
+    clients = F.count(F.lit(1)) if rsd is None else F.approx_count_distinct("client_id", rsd)
     out = months.groupBy("cohort", "month").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-        F.approx_count_distinct("client_id", rsd).alias("unique_clients_count"),
+        clients.alias("unique_clients_count"),
     )
     return out.select(
         F.col("cohort").cast("timestamp_ntz").alias("cohort"),

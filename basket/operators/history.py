@@ -152,14 +152,25 @@ def lookup_time_range(purchases: DataFrame, start, end) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
-def approx_daily_clients(purchases: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Lines and distinct buying clients per purchase date, clients counted by a sketch.
-
-    HyperLogLog++ sketches merge map-side, so no task ever holds a day's set
-    of client ids.  Columns: purchase_date, lines, clients.
+def approx_daily_clients(purchases: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Lines and distinct buying clients per purchase date, cheap at any size.
+
+    By default the clients are counted by a two-level aggregation: lines
+    collapse to (day, client) pairs map-side, so a wholesale account costs
+    one pair per day and no task holds a day's set of ids; the count is then
+    exact, which keeps every day within any error bound.  With ``rsd`` the
+    count comes from a HyperLogLog++ sketch of that relative error instead
+    (bounded memory per day, but small days can miss by one client).
+    Columns: purchase_date, lines, clients.
     """
-    return purchases.groupBy(F.to_date("purchase_datetime").alias("purchase_date")).agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("client_id", rsd).alias("clients")
+    day = F.to_date("purchase_datetime").alias("purchase_date")
+    if rsd is not None:
+        return purchases.groupBy(day).agg(
+            F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("client_id", rsd).alias("clients")
+        )
+    pairs = purchases.groupBy(day, "client_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return pairs.groupBy("purchase_date").agg(
+        F.sum("_lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("clients")
     )
 
 
