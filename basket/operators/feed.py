@@ -103,8 +103,12 @@ def feed_answers(fetches: DataFrame) -> DataFrame:
 
     Columns: source_date, page, fetch_id, requested_at, records, attempts.
     """
-    pages = page_outcomes(fetches).where(F.col("chosen").isNotNull())
-    return pages.select(
+    return answers_from_pages(page_outcomes(fetches))
+
+
+def answers_from_pages(pages: DataFrame) -> DataFrame:
+    """:func:`feed_answers` from the rows of :func:`page_outcomes`."""
+    return pages.where(F.col("chosen").isNotNull()).select(
         "source_date",
         "page",
         F.col("chosen.fetch_id").alias("fetch_id"),
@@ -297,7 +301,11 @@ def in_days(df: DataFrame, start: DateLike, end: DateLike, col: str = "source_da
 
 def day_outcomes(fetches: DataFrame) -> DataFrame:
     """Per requested day: requests, failed requests, pages with and without an answer."""
-    pages = page_outcomes(fetches)
+    return day_outcomes_from_pages(page_outcomes(fetches))
+
+
+def day_outcomes_from_pages(pages: DataFrame) -> DataFrame:
+    """:func:`day_outcomes` from the rows of :func:`page_outcomes`."""
     return pages.groupBy("source_date").agg(
         F.sum("attempts").cast("bigint").alias("requests"),
         F.sum("failed").cast("bigint").alias("failed_requests"),

@@ -119,6 +119,7 @@ def ordered_prefix(
     group_cols: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    rows: int | None = None,
 ) -> DataFrame:
     """Rank and running sums of each row in ``order`` within its group.
 
@@ -127,7 +128,10 @@ def ordered_prefix(
     running sum up to this row) and ``_total_<name>`` (the group's total).
     ``order`` must be a total order: equal keys would get arbitrary ranks.
 
-    The input is read three times (count, sample, compute): pass a frame
+    ``rows`` (the number of input rows, or an upper bound) sizes the buckets;
+    when it is not given the input is counted first.
+
+    The input is read up to three times (count, sample, compute): pass a frame
     that is cheap to recompute, e.g. one derived from a checkpointed table
     (the callers checkpoint their per-product or per-client tables).  Any
     recomputation yields the same rows, and the bucket boundaries are
@@ -141,7 +145,8 @@ def ordered_prefix(
         df = df.withColumn("_whole", F.lit(0))
         group_cols = ["_whole"]
     full_order: list[OrderKey] = [(g, True) for g in group_cols] + list(order)
-    rows = df.count()
+    if rows is None:
+        rows = df.count()
     bounds = sample_boundaries(df, full_order, rows, rows_per_bucket, max_buckets)
 
     value_cols = {f"_v_{name}": expr for name, expr in sums.items()}
@@ -216,6 +221,7 @@ def cumulative_by_value(
     out_col: str,
     group_cols: Sequence[str] = (),
     total_col: str | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value_col`` over all rows whose value is >= the row's own.
 
@@ -223,11 +229,12 @@ def cumulative_by_value(
     tied rows share one cumulative value, which includes all of them.  Rows
     are first reduced to one per distinct value, so ties cost nothing and the
     ordering runs over distinct values only.  ``total_col`` (optional) gets
-    the group's total of ``value_col``.
+    the group's total of ``value_col``.  ``rows``, when known, is an upper
+    bound on the rows of ``df`` (and so on its distinct values).
     """
     group_cols = list(group_cols)
     distinct = df.groupBy(*group_cols, value_col).agg(F.sum(value_col).alias("_tie_sum"))
-    prefix = ordered_prefix(distinct, [(value_col, False)], {"_cum": F.col("_tie_sum")}, group_cols)
+    prefix = ordered_prefix(distinct, [(value_col, False)], {"_cum": F.col("_tie_sum")}, group_cols, rows=rows)
     cols = [*group_cols, value_col, F.col("_cum").alias(out_col)]
     if total_col:
         cols.append(F.col("_total__cum").alias(total_col))
@@ -242,9 +249,11 @@ def rank_within(
     group_cols: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a total order) within its group."""
-    out = ordered_prefix(df, order, None, group_cols, rows_per_bucket, max_buckets).withColumnRenamed("_rank", rank_col)
+    out = ordered_prefix(df, order, None, group_cols, rows_per_bucket, max_buckets, rows)
+    out = out.withColumnRenamed("_rank", rank_col)
     if count_col:
         return out.withColumnRenamed("_n", count_col)
     return out.drop("_n")

@@ -103,9 +103,13 @@ def load_days(
     shared_dir(spark)
     paths = table_paths(warehouse)
     fetches = feed.in_days(fetches, lo, hi)
-    checked = feed.check_records(feed.decode_feed(fetches)).checkpoint(eager=True)
-    audit = feed.load_audit(fetches, checked, lo, hi).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
-    audit = audit.checkpoint(eager=True)
+    # One small row per requested page: validated once, used for the answer
+    # choice and for the audit.
+    pages = feed.page_outcomes(fetches).checkpoint(eager=True)
+    checked = feed.check_records(feed.decode_feed(fetches, feed.answers_from_pages(pages))).checkpoint(eager=True)
+    requests = feed.day_outcomes_from_pages(pages)
+    audit = feed.audit_from(feed.date_spine(fetches, lo, hi), requests, feed.record_outcomes(checked))
+    audit = audit.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
     # One small row per day of the batch: which days end without accepted or rejected rows.
     counts = audit.select("source_date", "accepted", "rejected").collect()
     no_accepted = [r.source_date for r in counts if r.accepted == 0]
