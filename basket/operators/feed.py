@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from basket.functions.dates import DateLike, as_date
 from basket.functions.parse import assemble_timestamp, parse_int, parse_money, trim_trailing_spaces
 from basket.schema import FACT_COLUMNS, RAW_FIELDS, RAW_RECORD_SCHEMA
+from basket.sources.tables import spread
 
 ELEMENTS_AS_TEXT = T.ArrayType(T.StringType())
 RECORDS_AS_TEXT = T.ArrayType(RAW_RECORD_SCHEMA)
@@ -85,7 +86,7 @@ def page_outcomes(fetches: DataFrame) -> DataFrame:
     The chosen answer is the usable one with the latest requested_at, ties
     to the larger fetch_id; ``chosen`` is NULL when no request was usable.
     """
-    checked = with_usability(fetches)
+    checked = with_usability(spread(fetches, "source_date", "page"))
     candidate = F.when(
         F.col("usable"), F.struct("requested_at", "fetch_id", "records")
     )
@@ -146,11 +147,9 @@ def decode_feed(fetches: DataFrame, answers: DataFrame | None = None) -> DataFra
     the job, naming the fetch.
     """
     bodies = chosen_bodies(fetches, answers)
-    # Decoding is the CPU-heavy step and page bodies vary from "[]" to many
-    # megabytes: spread the chosen pages evenly over all cores, whatever the
-    # file layout of the fetch log.
-    spark = fetches.sparkSession
-    bodies = bodies.repartition(max(1, spark.sparkContext.defaultParallelism), "source_date", "page")
+    # Decoding is the CPU-heavy step: spread the chosen pages over all cores
+    # when the fetch log's own layout does not.
+    bodies = spread(bodies, "source_date", "page")
     # A body that does not decode yields one NULL element; the check after the
     # explode fails the job on it.  The check is a projection, so the optimizer
     # never evaluates it on rows that the semi join drops.

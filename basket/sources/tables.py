@@ -37,3 +37,16 @@ def read_presets(spark: SparkSession, path: str) -> DataFrame:
 def with_purchase_day(df: DataFrame) -> DataFrame:
     """Add ``purchase_date``, the calendar date of ``purchase_datetime``."""
     return df.withColumn("purchase_date", F.to_date("purchase_datetime"))
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` over all cores when its scan has fewer splits than cores.
+
+    A fetch log stored as a few large files (one Parquet row group each)
+    would otherwise be parsed by a few tasks; a log stored as many files
+    keeps its own splits and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *cols)
