@@ -186,7 +186,8 @@ def ordered_prefix(
         *[F.col(f"_gt{c}") for c in value_cols],
         *[F.coalesce(F.sum(f"_gt{c}").over(gw), F.lit(0)).alias(f"_goff{c}") for c in value_cols],
     )
-    ranked = ranked.join(F.broadcast(groups), group_cols)
+    # One row per group; the planner (adaptive execution) broadcasts it when small.
+    ranked = ranked.join(groups, group_cols)
 
     out = ranked.withColumn("_rank", F.col("_grank") - F.col("_goff_n"))
     for name in sums:
