@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basket.functions.dates import in_period
 from basket.operators import clients, cohorts, feed, history, products
 from basket.operators import presets as preset_ops
+from basket.operators import transitions
 from basket.plans import dashboard, loads
 from basket.schema import FACT_COLUMNS
 from basket.session import job_dir
@@ -412,3 +413,13 @@ def cluster_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(job_dir(spark, "clustered"), "purchases")
     layout.cluster_purchases(purchases(spark, tables_dir), path)
     return layout.read_clustered(spark, path)
+
+
+def rfm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients moving between RFM cells month to month over the tracked year."""
+    return transitions.rfm_transitions(purchases(spark, tables_dir), TRACK_FIRST_MONTH, TRACK_LAST_MONTH)
+
+
+def abc_xyz_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products moving between ABC/XYZ classes month to month over the tracked year."""
+    return transitions.abc_xyz_transitions(purchases(spark, tables_dir), TRACK_FIRST_MONTH, TRACK_LAST_MONTH)
