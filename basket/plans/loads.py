@@ -114,9 +114,11 @@ def load_days(
     counts = audit.select("source_date", "accepted", "rejected").collect()
     no_accepted = [r.source_date for r in counts if r.accepted == 0]
     no_rejected = [r.source_date for r in counts if r.rejected == 0]
-    replace_days(feed.accepted_records(checked, loaded_at), paths["purchases"], no_accepted)
-    replace_days(feed.rejected_records(checked), paths["quarantine"], no_rejected)
-    replace_days(audit, paths["audit"])
+    accepted_rows = sum(r.accepted for r in counts)
+    rejected_rows = sum(r.rejected for r in counts)
+    replace_days(feed.accepted_records(checked, loaded_at), paths["purchases"], no_accepted, ["id"], accepted_rows)
+    replace_days(feed.rejected_records(checked), paths["quarantine"], no_rejected, ["fetch_id", "line_no"], rejected_rows)
+    replace_days(audit, paths["audit"], rows=len(counts))
     return {
         "days": len(counts),
         "accepted": sum(r.accepted for r in counts),
@@ -168,7 +170,7 @@ def migrate_history(spark: SparkSession, legacy: DataFrame, warehouse: str) -> D
     be repeated.
     """
     path = table_paths(warehouse)["history"]
-    replace_days(history_migration(legacy), path)
+    replace_days(history_migration(legacy), path, cluster_by=["id"])
     return read_loaded(spark, warehouse, "history")
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,33 +48,39 @@ def register_day_table(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def replace_days(
-    df: DataFrame, path: str, empty_days: Iterable[dt.date] = (), max_records_per_file: int = 5_000_000
+    df: DataFrame,
+    path: str,
+    empty_days: Iterable[dt.date] = (),
+    cluster_by: Sequence[str] = (),
+    rows: int | None = None,
+    rows_per_file: int = 2_000_000,
 ) -> None:
     """Write ``df`` into the day table at ``path``, replacing each day it holds and clearing ``empty_days``.
 
-    Rows are clustered by day before the write, so each day's rows land in
-    few files per task; ``max_records_per_file`` bounds file size for very
-    large days.
+    Rows are range-partitioned on (source_date, *cluster_by) into about
+    ``rows / rows_per_file`` tasks (at least one per core) before the
+    write: each task holds a contiguous run of days, so small days share a
+    task and each day gets few files, while a very large day is split over
+    several tasks; files stay near the target size whatever the skew
+    between days.  ``rows`` (the row count of ``df``, when the caller knows
+    it) avoids a count.
     """
     spark = df.sparkSession
     columns = [c for c in df.columns if c != PARTITION] + [PARTITION]
     ordered = df.select(*columns)
     name = register_day_table(spark, path, ordered.schema)
-    previous = spark.conf.get("spark.sql.files.maxRecordsPerFile", None)
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(max_records_per_file))
-    try:
-        ordered.sortWithinPartitions(PARTITION).write.insertInto(name, overwrite=True)
-        typed_nulls = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ordered.schema.fields if f.name != PARTITION
+    if rows is None:
+        rows = ordered.count()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_file))
+    keys = [PARTITION, *cluster_by]
+    ordered = ordered.repartitionByRange(tasks, *keys)
+    ordered.sortWithinPartitions(*keys).write.insertInto(name, overwrite=True)
+    typed_nulls = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ordered.schema.fields if f.name != PARTITION
+    )
+    for day in sorted(set(empty_days)):
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{day.isoformat()}') "
+            f"SELECT {typed_nulls} WHERE false"
         )
-        for day in sorted(set(empty_days)):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{day.isoformat()}') "
-                f"SELECT {typed_nulls} WHERE false"
-            )
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-        else:
-            spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
     spark.catalog.refreshByPath(path)
