@@ -2,6 +2,7 @@
 
 Commands:
 
+* ``fetch``     - request the feed days ``[start, end)`` and land the answers;
 * ``backfill``  - load the feed days ``[start, end)`` into a warehouse folder;
 * ``daily``     - load the day before ``--run-date`` and refresh the dashboard
   results when ``--presets`` is given (the 07:00 job);
@@ -35,6 +36,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m basket", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
 
+    p = sub.add_parser("fetch", help="request the feed days [start, end) and land the answers")
+    p.add_argument("--url", required=True, help="feed address (http(s)://... or file:///folder)")
+    p.add_argument("--start", type=_date, required=True)
+    p.add_argument("--end", type=_date, required=True)
+    p.add_argument("--landing", required=True, help="fetch-log folder the loads read")
+    p.add_argument("--paged", action="store_true")
+
     p = sub.add_parser("backfill", help="load the feed days [start, end)")
     p.add_argument("--fetches", required=True, help="fetch log table (Parquet)")
     p.add_argument("--warehouse", required=True)
@@ -81,7 +89,11 @@ def _refresh(spark, warehouse: str, presets_path: str) -> None:
 def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session(app_name=f"basket-{args.command}")
-    if args.command == "backfill":
+    if args.command == "fetch":
+        from basket.sources.feed_source import land_feed
+
+        land_feed(spark, args.url, args.start, args.end, args.landing, args.paged)
+    elif args.command == "backfill":
         loads.backfill_load(
             spark,
             read_fetches(spark, args.fetches),

@@ -84,3 +84,38 @@ def replace_days(
             f"SELECT {typed_nulls} WHERE false"
         )
     spark.catalog.refreshByPath(path)
+
+
+# What each column of the fact table holds (shown by DESCRIBE TABLE).
+FACT_COMMENTS = {
+    "id": "Row id; stable across reloads of the same feed answer",
+    "client_id": "Buyer",
+    "gender": "Buyer gender as sent (M/F expected, at most one character)",
+    "product_id": "Product",
+    "quantity": "Units bought, greater than 0",
+    "price_per_item": "Unit price in roubles, 0 or more",
+    "discount_per_item": "Discount per unit in roubles, between 0 and the price",
+    "total_price": "Line total: (price - discount) x quantity",
+    "purchase_datetime": "Time of purchase, local wall clock",
+    "created_at": "Time the row was loaded",
+    "source_date": "Day the feed was asked for (partition)",
+}
+FACT_TABLE_COMMENT = "Purchase lines of the marketplace, one row per purchased product line"
+
+
+def create_purchases_table(spark: SparkSession, name: str, path: str) -> None:
+    """Declare the fact table ``name`` at ``path`` with its column and table comments.
+
+    The business rules (not null, ranges, discount and total consistency)
+    are checked by the loads before rows are written, since Parquet tables
+    do not enforce constraints.
+    """
+    from basket.plans.loads import FACT_TABLE_SCHEMA
+
+    columns = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()} COMMENT '{FACT_COMMENTS[f.name]}'" for f in FACT_TABLE_SCHEMA.fields
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({PARTITION}) "
+        f"LOCATION '{path}' COMMENT '{FACT_TABLE_COMMENT}' OPTIONS ('partitionOverwriteMode' 'dynamic')"
+    )

@@ -129,3 +129,13 @@ def test_replays_are_dropped_but_repeat_purchases_kept(spark):
     assert kept == [1, 3, 4, 5]
     repeats = {r.client_id: (r.groups, r.extra_lines, r.loads) for r in history.client_repeat_lines(df).collect()}
     assert repeats == {1: (1, 1, 2), 2: (1, 1, 1), 3: (1, 1, 1)}
+
+
+def test_fact_table_declared_with_comments(spark):
+    from basket.sources.warehouse import create_purchases_table
+
+    path = os.path.join(fresh_dir(), "purchases")
+    create_purchases_table(spark, "purchases_with_comments", path)
+    described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE purchases_with_comments").collect()}
+    assert described["total_price"].startswith("Line total")
+    assert "source_date" in described
