@@ -25,8 +25,12 @@ def read_purchases(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fetches(spark: SparkSession, path: str) -> DataFrame:
-    """The feed's fetch log, read with its declared schema (no inference)."""
-    return spark.read.schema(FETCH_SCHEMA).parquet(path)
+    """The feed's fetch log, read with its declared schema (no inference).
+
+    ``path`` may be one file or a landing folder holding one sub-folder per
+    fetch run; files are looked up recursively (the log is not partitioned).
+    """
+    return spark.read.schema(FETCH_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_presets(spark: SparkSession, path: str) -> DataFrame:

@@ -74,3 +74,14 @@ def test_landed_feed_loads(spark):
     assert per_day == {dt.date(2025, 1, 1): 2, dt.date(2025, 1, 2): 3}
     audit = {r.source_date: (r.requests, r.pages, r.pages_without_answer) for r in loads.read_loaded(spark, warehouse, "audit").collect()}
     assert audit[dt.date(2025, 1, 3)] == (1, 0, 1)
+
+
+def test_landing_folder_reads_every_fetch_run(spark):
+    from basket.sources.tables import read_fetches
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_answers(folder)
+    landing = os.path.join(folder, "landing")
+    land_feed(spark, f"file://{folder}", "2025-01-01", "2025-01-02", landing)
+    land_feed(spark, f"file://{folder}", "2025-01-02", "2025-01-03", landing)
+    assert read_fetches(spark, landing).count() == 2
