@@ -35,6 +35,8 @@ OrderKey = tuple[str, bool]
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 DEFAULT_MAX_BUCKETS = 1024
+# Independent orderings run together (presets, snapshots, scales) are few.
+MAX_GROUPS = 100_000
 SAMPLES_PER_BUCKET = 64
 
 
@@ -150,55 +152,72 @@ def ordered_prefix(
     bounds = sample_boundaries(df, full_order, rows, rows_per_bucket, max_buckets)
 
     value_cols = {f"_v_{name}": expr for name, expr in sums.items()}
-    tagged = df.withColumns(value_cols).withColumn("_bucket", _bucket_expr(df, full_order, bounds))
+    tagged = df.select(
+        "*",
+        *[expr.alias(c) for c, expr in value_cols.items()],
+        _bucket_expr(df, full_order, bounds).alias("_bucket"),
+    )
 
-    # One row per bucket: counts and sums, prefix-summed over buckets.
+    # One row per bucket: counts and sums, prefix-summed over buckets, plus
+    # the totals over all buckets.
     per_bucket = tagged.groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs{c}") for c in value_cols]
     )
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_bucket.select(
         "_bucket",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
-        *[F.sum(f"_bs{c}").over(before).alias(f"_off{c}") for c in value_cols],
+        *[F.coalesce(F.sum(f"_bs{c}").over(before), F.lit(0)).alias(f"_off{c}") for c in value_cols],
+        F.sum("_bn").over(every).alias("_all_n"),
+        *[F.sum(f"_bs{c}").over(every).alias(f"_all{c}") for c in value_cols],
     )
+    # Offsets have at most max_buckets + 1 rows: always broadcast.
+    joined = tagged.join(F.broadcast(offsets), "_bucket")
+
+    if whole:
+        group_start_n = F.lit(0)
+        group_start = {c: F.lit(0) for c in value_cols}
+        group_n = F.col("_all_n")
+        group_total = {c: F.col(f"_all{c}") for c in value_cols}
+    else:
+        # Offsets of each group inside the global order (one row per group),
+        # counted before being broadcast, so no row is ever shuffled on the
+        # group key.
+        per_group = tagged.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("_gn"), *[F.sum(c).alias(f"_gt{c}") for c in value_cols]
+        )
+        gw = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
+        groups = per_group.select(
+            *group_cols,
+            "_gn",
+            F.coalesce(F.sum("_gn").over(gw), F.lit(0)).alias("_goff_n"),
+            *[F.col(f"_gt{c}") for c in value_cols],
+            *[F.coalesce(F.sum(f"_gt{c}").over(gw), F.lit(0)).alias(f"_goff{c}") for c in value_cols],
+        )
+        n_groups = per_group.count()
+        if n_groups > MAX_GROUPS:
+            raise ValueError(f"{n_groups} groups in one ordering, more than {MAX_GROUPS}; order each group set separately")
+        joined = joined.join(F.broadcast(groups), group_cols)
+        group_start_n = F.col("_goff_n")
+        group_start = {c: F.col(f"_goff{c}") for c in value_cols}
+        group_n = F.col("_gn")
+        group_total = {c: F.col(f"_gt{c}") for c in value_cols}
 
     sort_cols = [F.col(n).asc() if asc else F.col(n).desc() for n, asc in full_order]
     in_bucket = Window.partitionBy("_bucket").orderBy(*sort_cols)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        "_grank", F.col("_off_n") + F.row_number().over(in_bucket)
+    out = joined.select(
+        *df.columns,
+        (F.col("_off_n") + F.row_number().over(in_bucket) - group_start_n).alias("_rank"),
+        group_n.alias("_n"),
+        *[
+            (F.col(f"_off{c}") + F.sum(c).over(running) - group_start[c]).alias(name)
+            for name, c in zip(sums, value_cols)
+        ],
+        *[group_total[c].alias(f"_total_{name}") for name, c in zip(sums, value_cols)],
     )
-    for c in value_cols:
-        ranked = ranked.withColumn(
-            f"_gsum{c}", F.coalesce(F.col(f"_off{c}"), F.lit(0)) + F.sum(c).over(running)
-        )
-
-    # Offsets of each group inside the global order (one row per group).
-    per_group = tagged.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_gt{c}") for c in value_cols]
-    )
-    gw = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
-    groups = per_group.select(
-        *group_cols,
-        "_n",
-        F.coalesce(F.sum("_n").over(gw), F.lit(0)).alias("_goff_n"),
-        *[F.col(f"_gt{c}") for c in value_cols],
-        *[F.coalesce(F.sum(f"_gt{c}").over(gw), F.lit(0)).alias(f"_goff{c}") for c in value_cols],
-    )
-    # One row per group; the planner (adaptive execution) broadcasts it when small.
-    ranked = ranked.join(groups, group_cols)
-
-    out = ranked.withColumn("_rank", F.col("_grank") - F.col("_goff_n"))
-    for name in sums:
-        c = f"_v_{name}"
-        out = out.withColumn(name, F.col(f"_gsum{c}") - F.col(f"_goff{c}")).withColumn(
-            f"_total_{name}", F.col(f"_gt{c}")
-        )
-    drop = ["_bucket", "_off_n", "_grank", "_goff_n"] + (["_whole"] if whole else [])
-    for c in value_cols:
-        drop += [c, f"_off{c}", f"_gsum{c}", f"_gt{c}", f"_goff{c}"]
-    return out.drop(*drop)
+    return out.drop("_whole") if whole else out
 
 
 def tile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
