@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from basket.functions.dates import DateLike, as_date, in_period, purchase_date
 from basket.functions.money import ratio_money
+from basket.operators import skew
 from basket.schema import MONEY_SUM
 
 
@@ -38,16 +39,28 @@ def cohort_month(purchases: DataFrame, start: DateLike, end: DateLike) -> DataFr
     return firsts.select("client_id", F.trunc("purchase_min_date", "month").cast("timestamp_ntz").alias("cohort"))
 
 
-def activity_from_rows(rows: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Every line tagged with its client's first purchase date among ``rows``."""
-    tagged = rows.select(*group_cols, "client_id", purchase_date().alias("purchase_date"))
-    firsts = tagged.groupBy(*group_cols, "client_id").agg(F.min("purchase_date").alias("purchase_min_date"))
-    return tagged.join(firsts, [*group_cols, "client_id"]).select(
-        *group_cols, "client_id", "purchase_min_date", "purchase_date"
+def activity_from_rows(
+    rows: DataFrame, group_cols: Sequence[str] = (), hot_rows: int = skew.DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Every line tagged with its client's first purchase date among ``rows``.
+
+    The per-client first dates (with line counts) come from a map-side
+    pre-aggregated grouping; the join back to the lines splits clients with
+    more than ``hot_rows`` lines over several tasks (:mod:`basket.operators.skew`).
+    """
+    tagged = rows.select(
+        *group_cols, "client_id", purchase_date().alias("purchase_date"), F.col("purchase_datetime").alias("_ts")
+    )
+    firsts = tagged.groupBy(*group_cols, "client_id").agg(
+        F.min("purchase_date").alias("purchase_min_date"), F.count(F.lit(1)).alias("_lines")
     )
+    joined = skew.salted_join(tagged, firsts, [*group_cols, "client_id"], "_lines", ["_ts", "purchase_date"], hot_rows)
+    return joined.select(*group_cols, "client_id", "purchase_min_date", "purchase_date")
 
 
-def cohort_activity(purchases: DataFrame, start: DateLike, end: DateLike, order: bool = True) -> DataFrame:
+def cohort_activity(
+    purchases: DataFrame, start: DateLike, end: DateLike, order: bool = True, hot_rows: int = skew.DEFAULT_HOT_ROWS
+) -> DataFrame:
     """One row per purchase line of ``[start, end]``: client, first purchase date, purchase date.
 
     Repeated lines and reloaded days are kept (one output row per input row).
@@ -55,7 +68,7 @@ def cohort_activity(purchases: DataFrame, start: DateLike, end: DateLike, order:
     is a range-partitioned shuffle, so pass ``order=False`` when the result
     is written rather than displayed.
     """
-    out = activity_from_rows(purchases.where(in_period(start, end)))
+    out = activity_from_rows(purchases.where(in_period(start, end)), hot_rows=hot_rows)
     return out.orderBy("client_id", "purchase_date") if order else out
 
 

@@ -107,3 +107,10 @@ def test_all_scales_classify(purchases):
     assert {r.scale for r in out} <= {"day", "week", "month", "quarter", "year"}
     month = sorted((r.product_id, r.abc_total_price, r.xyz_category) for r in out if r.scale == "month")
     assert month == [(1, "A", "X"), (2, "A", "X"), (3, "B", "Y"), (4, "C", "Z"), (5, "C", "Z")]
+
+
+def test_cohort_activity_with_hot_clients_split(purchases):
+    # Every client with more than one line counts as hot here, so its lines are salted.
+    plain = sorted(tuple(r) for r in cohorts.cohort_activity(purchases, START, END, order=False).collect())
+    salted = sorted(tuple(r) for r in cohorts.cohort_activity(purchases, START, END, order=False, hot_rows=1).collect())
+    assert salted == plain

@@ -13,3 +13,11 @@ def test_report_matches_reference_sql(spark, medium, name):
     result = getattr(reports, name)(spark, medium)
     expected = duck(medium, reference_sql.load(name))
     assert_same(result, expected)
+
+
+def test_cohort_activity_salted_matches_reference_sql(spark, medium):
+    from basket.operators import cohorts
+
+    # A low threshold makes the wholesale account and other busy clients "hot".
+    result = cohorts.cohort_activity(reports.purchases(spark, medium), reports.REPORT_START, reports.REPORT_END, hot_rows=100)
+    assert_same(result, duck(medium, reference_sql.load("cohort_activity")))
