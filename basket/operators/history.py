@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basket.functions.dates import DateLike, as_date
+from basket.operators import skew
 from basket.schema import FACT_COLUMNS, LINE_COLUMNS, MONEY_SUM
 
 # Rules of the fact table, in the order violations are listed for legacy rows.
@@ -77,23 +78,22 @@ def client_repeat_lines(purchases: DataFrame) -> DataFrame:
     )
 
 
-def history_without_replays(purchases: DataFrame) -> DataFrame:
+def history_without_replays(purchases: DataFrame, hot_rows: int = skew.DEFAULT_HOT_ROWS) -> DataFrame:
     """The legacy rows without the copies written by reloading a day.
 
     Within each group of identical lines only rows from the group's earliest
     load are kept (all of them: identical lines within one load are real
     repeat purchases).  A row without a load time counts as the earliest
-    load.  The earliest load per line is an aggregate joined back on the
-    line (NULL-safe), so a very frequent line is pre-aggregated before the
-    shuffle rather than gathered in one window.
+    load.  The earliest load per line is a pre-aggregated grouping joined
+    back on the line, as one struct key (struct equality treats NULL fields
+    as equal, which is the NULL-safe match the lines need); a line repeated
+    more than ``hot_rows`` times is split over several tasks.
     """
-    first_load = purchases.groupBy(*LINE_COLUMNS).agg(
-        F.min(F.coalesce(load_date(), F.lit("0001-01-01").cast("date"))).alias("_first_load")
-    )
-    keyed = purchases.withColumn("_load", F.coalesce(load_date(), F.lit("0001-01-01").cast("date")))
-    cond = [keyed[c].eqNullSafe(first_load[c]) for c in LINE_COLUMNS]
-    joined = keyed.join(first_load, cond, "inner").where(F.col("_load") == F.col("_first_load"))
-    return joined.select(*[keyed[c] for c in FACT_COLUMNS])
+    earliest = F.coalesce(load_date(), F.lit("0001-01-01").cast("date"))
+    keyed = purchases.select(*FACT_COLUMNS, F.struct(*LINE_COLUMNS).alias("_line"), earliest.alias("_load"))
+    first_load = keyed.groupBy("_line").agg(F.min("_load").alias("_first_load"), F.count(F.lit(1)).alias("_rows"))
+    joined = skew.salted_join(keyed, first_load, ["_line"], "_rows", ["id"], hot_rows)
+    return joined.where(F.col("_load") == F.col("_first_load")).select(*FACT_COLUMNS)
 
 
 def constraint_violations(df: DataFrame) -> Column:

@@ -139,3 +139,13 @@ def test_fact_table_declared_with_comments(spark):
     described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE purchases_with_comments").collect()}
     assert described["total_price"].startswith("Line total")
     assert "source_date" in described
+
+
+def test_replays_with_hot_lines_split(spark, small):
+    from basket.operators import history
+
+    legacy = read_purchases(spark, os.path.join(small, "purchase_history.parquet"))
+    plain = sorted(r.id for r in history.history_without_replays(legacy).collect())
+    # Every line seen more than once counts as hot here.
+    salted = sorted(r.id for r in history.history_without_replays(legacy, hot_rows=1).collect())
+    assert salted == plain
