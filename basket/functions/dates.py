@@ -21,6 +21,22 @@ def as_date(value: DateLike) -> dt.date:
     return dt.date.fromisoformat(str(value).strip())
 
 
+def local_timestamp(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time.
+
+    Built from text, so it does not depend on the time zone of the Python
+    process or of the Spark session (a Python datetime literal would be
+    read as an instant in one of them).
+    """
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def purchase_date(col: str = "purchase_datetime") -> Column:
     """Calendar date of a purchase timestamp."""
     return F.to_date(F.col(col))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basket.functions.dates import DateLike, as_date
+from basket.functions.dates import DateLike, as_date, local_timestamp
 from basket.functions.parse import assemble_timestamp, parse_int, parse_money, trim_trailing_spaces
 from basket.schema import FACT_COLUMNS, RAW_FIELDS, RAW_RECORD_SCHEMA
 from basket.sources.tables import spread
@@ -272,7 +272,7 @@ def accepted_records(checked: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return ok.select(
         record_id(F.col("source_date"), F.col("page"), F.col("line_no")).alias("id"),
         *[F.col(f"t_{name}").alias(name) for name in TYPED_COLUMNS],
-        F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+        local_timestamp(loaded_at).alias("created_at"),
         "source_date",
     ).select(*FACT_COLUMNS, "source_date")
 

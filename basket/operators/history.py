@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basket.functions.dates import DateLike, as_date
+from basket.functions.dates import DateLike, as_date, local_timestamp
 from basket.operators import skew
 from basket.schema import FACT_COLUMNS, LINE_COLUMNS, MONEY_SUM
 
@@ -148,7 +148,7 @@ def lookup_time_range(purchases: DataFrame, start, end) -> DataFrame:
     """Purchase lines with ``start <= purchase_datetime < end`` (timestamps, half-open)."""
     ts = F.col("purchase_datetime")
     return purchases.where(
-        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+        (ts >= local_timestamp(start)) & (ts < local_timestamp(end))
     ).select(*FACT_COLUMNS)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from basket.functions.dates import DateLike, as_date
+from basket.functions.dates import DateLike, as_date, local_timestamp
 from basket.operators import feed
 from basket.operators.history import history_migration
 from basket.operators.history import unified_purchases as unify
@@ -87,7 +87,7 @@ def _batches(start: dt.date, end: dt.date, days_per_batch: int) -> list[tuple[dt
 
 def _done_days(spark: SparkSession, warehouse: str, loaded_at: dt.datetime, lo: dt.date, hi: dt.date) -> int:
     audit = read_loaded(spark, warehouse, "audit")
-    return feed.in_days(audit, lo, hi).where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")).count()
+    return feed.in_days(audit, lo, hi).where(F.col("loaded_at") == local_timestamp(loaded_at)).count()
 
 
 def load_days(
@@ -109,7 +109,7 @@ def load_days(
     checked = feed.check_records(feed.decode_feed(fetches, feed.answers_from_pages(pages))).checkpoint(eager=True)
     requests = feed.day_outcomes_from_pages(pages)
     audit = feed.audit_from(feed.date_spine(fetches, lo, hi), requests, feed.record_outcomes(checked))
-    audit = audit.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    audit = audit.withColumn("loaded_at", local_timestamp(loaded_at))
     # One small row per day of the batch: which days end without accepted or rejected rows.
     counts = audit.select("source_date", "accepted", "rejected").collect()
     no_accepted = [r.source_date for r in counts if r.accepted == 0]

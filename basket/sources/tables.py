@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basket.schema import FACT_COLUMNS, FETCH_SCHEMA, PRESET_SCHEMA
+from basket.schema import FACT_COLUMNS, FACT_SCHEMA, FETCH_SCHEMA, PRESET_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,12 +16,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:
-    """The purchase fact table (ten columns, see :data:`basket.schema.FACT_SCHEMA`).
+    """The purchase fact table, read with its declared schema (:data:`basket.schema.FACT_SCHEMA`).
 
     Only the columns a query uses are read: Catalyst prunes the rest and
     pushes date filters into the Parquet scan.
     """
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 def read_fetches(spark: SparkSession, path: str) -> DataFrame:
