@@ -80,3 +80,31 @@ def test_preset_cohorts_equal_single_runs(tables):
         single = cohorts.cohort_activity(purchases, p.start_date, p.end_date, order=False)
         got = _rows(act.where(act.preset_id == p.preset_id).collect(), 1)
         assert got == _rows(single.collect()), p.preset_id
+
+
+def test_dashboard_refresh_counts_rows_per_preset(spark, tables):
+    import tempfile
+
+    from basket.plans import dashboard
+
+    purchases, presets_df = tables
+    results = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = {r.preset_id: r for r in dashboard.dashboard_refresh(spark, purchases, presets_df, results).collect()}
+    assert len(out) == presets_df.count()
+    runs = {
+        "abc_xyz": presets.preset_abc_xyz,
+        "rfm": presets.preset_rfm,
+        "cohort_ltv": presets.preset_cohort_ltv,
+        "cohort_activity": presets.preset_cohort_activity,
+    }
+    expected = {}
+    for run in runs.values():
+        for r in run(purchases, presets_df).groupBy("preset_id").count().collect():
+            expected[r.preset_id] = r["count"]
+    for pid, row in out.items():
+        assert row.result_rows == (expected.get(pid, 0) if row.valid else 0), pid
+    assert any(not r.valid for r in out.values())
+    # a second refresh replaces the result tables instead of appending
+    dashboard.dashboard_refresh(spark, purchases, presets_df, results)
+    written = spark.read.parquet(os.path.join(results, "rfm")).count()
+    assert written == sum(v for k, v in expected.items() if out[k].analysis == "rfm")
