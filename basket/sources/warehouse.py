@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PARTITION = "source_date"
+# Outputs below this many rows are written by a single task.
+SMALL_TASK_ROWS = 10_000
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -58,11 +60,11 @@ def replace_days(
     """Write ``df`` into the day table at ``path``, replacing each day it holds and clearing ``empty_days``.
 
     Rows are range-partitioned on (source_date, *cluster_by) into about
-    ``rows / rows_per_file`` tasks (at least one per core) before the
-    write: each task holds a contiguous run of days, so small days share a
-    task and each day gets few files, while a very large day is split over
-    several tasks; files stay near the target size whatever the skew
-    between days.  ``rows`` (the row count of ``df``, when the caller knows
+    ``rows / rows_per_file`` tasks (up to one per core for smaller outputs,
+    a single task below ``SMALL_TASK_ROWS``) before the write: each task
+    holds a contiguous run of days, so small days share a task and each day
+    gets few files, while a very large day is split over several tasks;
+    files stay near the target size whatever the skew between days.  ``rows`` (the row count of ``df``, when the caller knows
     it) avoids a count.
     """
     spark = df.sparkSession
@@ -71,9 +73,12 @@ def replace_days(
     name = register_day_table(spark, path, ordered.schema)
     if rows is None:
         rows = ordered.count()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_file))
+    # At least one task per SMALL_TASK_ROWS rows (up to one per core), and
+    # enough tasks to keep files near rows_per_file.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(rows / SMALL_TASK_ROWS)), math.ceil(rows / rows_per_file))
     keys = [PARTITION, *cluster_by]
-    ordered = ordered.repartitionByRange(tasks, *keys)
+    ordered = ordered.repartition(1) if tasks == 1 else ordered.repartitionByRange(tasks, *keys)
     ordered.sortWithinPartitions(*keys).write.insertInto(name, overwrite=True)
     typed_nulls = ", ".join(
         f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ordered.schema.fields if f.name != PARTITION
