@@ -423,3 +423,8 @@ def rfm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def abc_xyz_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products moving between ABC/XYZ classes month to month over the tracked year."""
     return transitions.abc_xyz_transitions(purchases(spark, tables_dir), TRACK_FIRST_MONTH, TRACK_LAST_MONTH)
+
+
+def client_gender_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers and revenue per month and normalised gender over the standard period."""
+    return clients.gender_mix(purchases(spark, tables_dir), REPORT_START, REPORT_END)
