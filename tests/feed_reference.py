@@ -215,3 +215,58 @@ def audit(fetches: list[dict], start: dt.date, end: dt.date) -> dict[dt.date, di
             if r["typed"]["purchase_datetime"].date() != day:
                 days[day]["late"] += 1
     return days
+
+
+def schema_drift(fetches: list[dict]) -> dict[tuple, int]:
+    """(fetch_id, field, kind) -> records, over the object elements of chosen answers."""
+    out: dict[tuple, int] = {}
+    for a in answers(fetches).values():
+        fid = a["chosen"]["fetch_id"]
+        for el in parse_array(a["chosen"]["body"]):
+            if not isinstance(el, dict):
+                continue
+            for key in el:
+                if key not in FIELDS:
+                    out[(fid, key, "undeclared")] = out.get((fid, key, "undeclared"), 0) + 1
+            for key in FIELDS:
+                if key not in el:
+                    out[(fid, key, "missing")] = out.get((fid, key, "missing"), 0) + 1
+    return out
+
+
+def _canonical(el) -> str:
+    return json.dumps(el, sort_keys=True, separators=(",", ":"), default=str)
+
+
+def refetch_changes(fetches: list[dict]) -> dict[tuple, tuple]:
+    """(source_date, page) -> (first id, chosen id, first n, chosen n, added, removed)."""
+    from collections import Counter
+
+    out = {}
+    for key, a in answers(fetches).items():
+        if a["usable"] < 2:
+            continue
+        first, chosen = a["first"], a["chosen"]
+        f = Counter(_canonical(e) for e in parse_array(first["body"]))
+        c = Counter(_canonical(e) for e in parse_array(chosen["body"]))
+        out[key] = (
+            first["fetch_id"],
+            chosen["fetch_id"],
+            sum(f.values()),
+            sum(c.values()),
+            sum((c - f).values()),
+            sum((f - c).values()),
+        )
+    return out
+
+
+def late(fetches: list[dict]) -> dict[tuple, int]:
+    """(source_date, purchase_date) -> accepted records whose purchase date is not the requested day."""
+    out: dict[tuple, int] = {}
+    for r in checked(fetches):
+        if r["violations"]:
+            continue
+        day = r["typed"]["purchase_datetime"].date()
+        if day != r["source_date"]:
+            out[(r["source_date"], day)] = out.get((r["source_date"], day), 0) + 1
+    return out

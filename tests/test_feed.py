@@ -211,3 +211,20 @@ def test_schema_check_and_refetch_changes(spark):
     assert (c.first_fetch_id, c.chosen_fetch_id, c.first_records, c.chosen_records) == (1, 2, 2, 4)
     # chosen: extra x2, lacking, with_null; first: BASE, extra
     assert (c.added, c.removed) == (3, 1)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_drift_refetches_and_late_records_match_reference(spark, folder):
+    path = fetch_path(folder)
+    fetches = read_fetches(spark, path)
+    log = ref.load_fetches(path)
+    drift = {(r.fetch_id, r.field, r.kind): r.records for r in feed.feed_schema_check(fetches).collect()}
+    assert drift == ref.schema_drift(log)
+    changes = {
+        (r.source_date, r.page): (r.first_fetch_id, r.chosen_fetch_id, r.first_records, r.chosen_records, r.added, r.removed)
+        for r in feed.refetch_changes(fetches).collect()
+    }
+    assert changes == ref.refetch_changes(log)
+    accepted = feed.accepted_records(feed.check_records(feed.decode_feed(fetches)), dt.datetime(2025, 4, 1))
+    late = {(r.source_date, r.purchase_date): r.records for r in feed.late_records(accepted).collect()}
+    assert late == ref.late(log)
