@@ -10,7 +10,7 @@ largest task is bounded:
    literals, so every branch of the plan sees the same buckets;
 2. each row gets its bucket through a balanced tree of comparisons;
 3. per-bucket counts and sums (one row per bucket) are prefix-summed and
-   broadcast back - the broadcast side has at most ``max_buckets`` rows;
+   broadcast back - the broadcast side has at most ``max_buckets`` + 1 rows;
 4. a window partitioned by bucket finishes the ranks and running sums.
 
 Because the boundaries are sampled from the full sort key (which must be a
@@ -29,12 +29,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # (column name, ascending?)
 OrderKey = tuple[str, bool]
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 1024
+DEFAULT_MAX_BUCKETS = 256
 # Independent orderings run together (presets, snapshots, scales) are few.
 MAX_GROUPS = 100_000
 SAMPLES_PER_BUCKET = 64
@@ -55,33 +56,47 @@ def _key_compare(order: Sequence[OrderKey]):
     return compare
 
 
-def _before(cols: Sequence[Column], bound: Sequence[Column], order: Sequence[OrderKey]) -> Column:
-    """``cols`` sorts strictly before ``bound`` in the lexicographic order."""
-    result: Column | None = None
+def _sql_literal(value, dtype: T.DataType) -> str:
+    """A SQL literal of ``value`` with the column's type."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return f"CAST({int(value)} AS {dtype.simpleString()})"
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(dtype, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    return f"CAST('{value}' AS {dtype.simpleString()})"
+
+
+def _before(names: Sequence[str], bound: Sequence[str], order: Sequence[OrderKey]) -> str:
+    """SQL: the row's key sorts strictly before ``bound`` in the lexicographic order."""
+    result = ""
     for i in reversed(range(len(order))):
-        ascending = order[i][1]
-        strictly = cols[i] < bound[i] if ascending else cols[i] > bound[i]
-        result = strictly if result is None else strictly | ((cols[i] == bound[i]) & result)
-    assert result is not None
+        col = f"`{names[i]}`"
+        strictly = f"{col} {'<' if order[i][1] else '>'} {bound[i]}"
+        result = strictly if not result else f"({strictly} OR ({col} = {bound[i]} AND {result}))"
     return result
 
 
 def _bucket_expr(df: DataFrame, order: Sequence[OrderKey], bounds: list[tuple]) -> Column:
-    """Index of the bucket of each row: the number of boundaries at or before its key."""
+    """Index of the bucket of each row: the number of boundaries at or before its key.
+
+    A balanced tree of comparisons (depth log2 of the bucket count), written
+    as one SQL expression so that it is built and analysed once.
+    """
     if not bounds:
         return F.lit(0)
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = [F.col(name) for name, _ in order]
-    lits = [[F.lit(v).cast(types[name]) for (name, _), v in zip(order, b)] for b in bounds]
+    names = [name for name, _ in order]
+    lits = [[_sql_literal(v, types[name]) for name, v in zip(names, b)] for b in bounds]
 
-    def build(lo: int, hi: int) -> Column:
+    def build(lo: int, hi: int) -> str:
         # answer lies in [lo, hi]
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(_before(cols, lits[mid], order), build(lo, mid)).otherwise(build(mid + 1, hi))
+        return f"CASE WHEN {_before(names, lits[mid], order)} THEN {build(lo, mid)} ELSE {build(mid + 1, hi)} END"
 
-    return build(0, len(bounds))
+    return F.expr(build(0, len(bounds)))
 
 
 def sample_boundaries(

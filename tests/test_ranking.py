@@ -69,3 +69,14 @@ def test_rank_within_splits_a_hot_key_over_buckets(spark):
     ranked = rank_within(df, order, "rk", "n", rows_per_bucket=20)
     got = sorted((r.v, r.id, r.rk) for r in ranked.collect())
     assert [r[2] for r in got] == list(range(1, 401))
+
+
+def test_decimal_and_date_keys_over_many_buckets(spark):
+    import datetime as dt
+
+    data = [(i, decimal.Decimal(i % 17) / 4, dt.date(2024, 1, 1) + dt.timedelta(days=i % 11)) for i in range(300)]
+    df = spark.createDataFrame(data, "id int, money decimal(20,2), day date")
+    order = [("money", False), ("day", True), ("id", True)]
+    got = {r.id: r.rk for r in rank_within(df, order, "rk", rows_per_bucket=10).collect()}
+    expected = sorted(data, key=lambda r: (-r[1], r[2], r[0]))
+    assert [got[r[0]] for r in expected] == list(range(1, 301))
