@@ -41,3 +41,21 @@ def test_no_python_in_plans(spark, small, name):
     text = plan_text(getattr(reports, name)(spark, small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
+
+
+def test_global_ordering_runs_per_bucket(spark, small):
+    import os
+
+    from basket.operators.clients import client_measures
+    from basket.operators.ranking import rank_within
+    from basket.sources.tables import read_purchases
+
+    purchases = read_purchases(spark, os.path.join(small, "purchase_history.parquet"))
+    measures = client_measures(purchases, "2023-01-01", "2024-12-31", "2025-01-01")
+    ranked = rank_within(measures, [("frequency", False), ("client_id", True)], "rk", rows_per_bucket=20)
+    text = plan_text(ranked)
+    assert "hashpartitioning(_bucket" in text
+    # the only window over client rows is partitioned by bucket; others run on the per-bucket table
+    for line in text.splitlines():
+        if "row_number()" in line:
+            assert "windowspecdefinition(_bucket" in line, line
