@@ -1,16 +1,27 @@
-"""Joins of documents with per-document results."""
+"""Joins of documents with per-document results, and groups of rows within a task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basket.session import job_dir
+
 #: A side of up to so many rows of a few numbers (about 50 MB) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table as written to, and read from, the folder that the cluster shares."""
+    path = job_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def join_results(docs: DataFrame, results: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join documents with a materialised table of narrow rows; null keys match null keys.
 
@@ -20,8 +31,39 @@ def join_results(docs: DataFrame, results: DataFrame, keys: Sequence[str], how:
     """
     if results.count() <= BROADCAST_ROWS:
         results = F.broadcast(results)
-    renamed = results.select([F.col(c).alias(f"__{c}") if c in keys else F.col(c) for c in results.columns])
     added = [] if how in ("left_semi", "left_anti") else [c for c in results.columns if c not in keys]
+    renamed = results.select(*[F.col(c).alias(f"__right_{c}") for c in [*keys, *added]])
     kept = docs.drop(*added)
-    joined = kept.join(renamed, [kept[k].eqNullSafe(renamed[f"__{k}"]) for k in keys], how)
-    return joined.select(*[kept[c] for c in kept.columns], *[renamed[c] for c in added])
+    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"__right_{k}")) for k in keys]
+    return kept.join(renamed, same, how).select(*[F.col(f"`{c}`") for c in kept.columns], *[F.col(f"__right_{c}").alias(c) for c in added])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut anew so that none parts rows of one key, from batches in which equal keys follow each other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.asarray(batch.column(key))
+        last = len(keys) - 1
+        changes = np.flatnonzero(keys[1:] != keys[:-1])
+        if held and held[-1].column(key)[0].as_py() != keys[0]:
+            yield pa.concat_batches(held)
+            held = []
+        if len(changes):
+            last = int(changes[-1])
+            yield pa.concat_batches([*held, batch.slice(0, last + 1)])
+            held = [batch.slice(last + 1)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def rows_by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each key on their own, from batches in which equal keys follow each other."""
+    for batch in whole_groups(batches, key):
+        keys = np.asarray(batch.column(key))
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield batch.slice(start, end - start)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basket.llm import licenses, mixing, sharding, token_files
+from basket.llm import decontamination, languages, licenses, mixing, near_duplicates, passages, sharding, substrings, token_files, vector_search
 from basket.session import job_dir
 
 SHARD_BYTES = 64 * 2**20
@@ -60,3 +60,44 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The shard of every document, no shard above 64 MiB of text."""
     sharded = sharding.assign_shards(_table(spark, tables, "documents"), SHARD_BYTES)
     return sharded.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard_bytes")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item's five-word shingles."""
+    return decontamination.find_benchmark_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def page_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every web page; the text model learns from labelled documents."""
+    model = languages.train_text_model(_table(spark, tables, "documents"))
+    found = languages.identify_languages(languages.page_evidence(_table(spark, tables, "pages")), model)
+    return found.withColumnRenamed("id", "page_id")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the largest inner products, components in steps of 1/64."""
+    vectors = _table(spark, tables, "embeddings")
+    return vector_search.search(vectors.where("vec_id % 20 = 0"), vectors, k=20, scale=64.0)
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by 85 % similarity of their three-word shingles, and the one of each that stays."""
+    groups = near_duplicates.group_near_duplicates(_table(spark, tables, "documents"), percent=85, n=3)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _removed(ranges: str) -> Column:
+    return F.aggregate(ranges, F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"]).alias("n_removed")
+
+
+def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses if every 100-byte string stays only where it first occurs."""
+    cleaned = substrings.remove_repeated_strings(_table(spark, tables, "documents"), length=100)
+    spans = F.size("spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", _removed("spans"), spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses if passages of 50 words and more stay only in the first document that has them."""
+    cleaned = passages.remove_repeated_passages(_table(spark, tables, "documents"), length=50)
+    return cleaned.select("doc_id", "n_words", _removed("passages"), F.sha2("kept", 256).alias("kept_sha256"))
