@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basket.session import job_dir
 
-#: A side of up to so many rows of a few numbers (about 50 MB) is sent to every executor.
+#: A side of up to so many rows of a few numbers (about 50 MB) is sent to every executor; array elements count as rows.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -29,7 +29,8 @@ def join_results(docs: DataFrame, results: DataFrame, keys: Sequence[str], how:
     every executor. Else both sides are shuffled. The result has the columns of
     `docs` and the other columns of `results`, which replace those of the same name.
     """
-    if results.count() <= BROADCAST_ROWS:
+    elements = [F.size(F.col(c)) for c, kind in results.dtypes if kind.startswith("array")]
+    if (results.agg(F.sum(sum(elements, F.lit(1)))).first()[0] or 0) <= BROADCAST_ROWS:
         results = F.broadcast(results)
     added = [] if how in ("left_semi", "left_anti") else [c for c in results.columns if c not in keys]
     renamed = results.select(*[F.col(c).alias(f"__right_{c}") for c in [*keys, *added]])

@@ -184,8 +184,21 @@ def find_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(match, "doc_id long, start long, windows long")
     )
-    repeats = F.collect_list(F.struct("start", "windows")).alias("repeats")
-    return written(found.where("anchor IS NULL").drop("anchor").union(matched).groupBy("doc_id").agg(repeats), "repeats-by-document")
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            joined = []
+            for repeats in batch.column(1).to_pylist():
+                joined.append([])
+                for part in sorted(repeats, key=lambda r: r["start"]):
+                    last = joined[-1][-1] if joined[-1] else None
+                    if last and part["start"] <= last["start"] + last["windows"]:
+                        last["windows"] = max(last["windows"], part["start"] + part["windows"] - last["start"])
+                    else:
+                        joined[-1].append(part)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(joined, batch.column(1).type)], names=["doc_id", "repeats"])
+
+    repeats = found.where("anchor IS NULL").drop("anchor").union(matched).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")))
+    return written(repeats.mapInArrow(join_up, "doc_id long, repeats array<struct<start:long,windows:long>>"), "repeats-by-document")
 
 
 def covered_units(repeats: list[dict] | None, length: int, units: int) -> np.ndarray:
