@@ -10,6 +10,7 @@ documents' lengths. Segments follow each other in the order of doc_id.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 #: Pieces of text whose ids a worker remembers before it starts afresh.
-MOST_PIECES = 600_000
+MOST_PIECES = 1_000_000
 
 _SEGMENT = "part int, segment int, first_id long, n_ids long, planes binary, plane_ends array<long>, doc_ids array<long>, lengths array<long>"
 _SEGMENT_ARROW = pa.schema([
@@ -75,6 +76,12 @@ class Encoder:
         return [next(whole) + b"".join(map(self.known.__getitem__, cut[1:] if cut else ())) for cut in pieces]
 
 
+@functools.lru_cache(1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this worker; the next task finds the pieces that it knows."""
+    return Encoder(tokenizer_json)
+
+
 def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
     """(compressed byte planes of every block, end of each plane)."""
     compressor, planes, ends = zstandard.ZstdCompressor(level=1), [], [0]
@@ -105,7 +112,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
         part, segment, first = TaskContext.get().partitionId(), 0, 0
         doc_ids, coded, held = [], [], 0
 
@@ -119,7 +125,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             for start in range(0, batch.num_rows, 200):
                 some = batch.slice(start, 200)
                 texts = [t or "" for t in some.column(1).to_pylist()]
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder(tokenizer_json).encode(texts), strict=True):
                     doc_ids.append(doc_id)
                     coded.append(ids + end)
                     held += len(coded[-1]) // 4
