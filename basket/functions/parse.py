@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from basket.schema import MONEY
 
 # An optionally signed ASCII decimal integer, optionally surrounded by spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # An optionally signed ASCII decimal number with an optional exponent, optionally surrounded by spaces.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 # A calendar date written YYYY-MM-DD.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Seconds beyond this magnitude (about 285,000 years) cannot form a timestamp.
 MAX_ABS_SECONDS = 9_000_000_000_000

@@ -64,19 +64,21 @@ TYPED_COLUMNS = (
     "purchase_datetime",
 )
 
-# Bit layout of a feed record id: days since 1970 (16 bits), page (16), position (31).
-ID_PAGE_BITS = 16
-ID_LINE_BITS = 31
+# Bit layout of a feed record id: days since 1970 (16 bits), page (22), position (25).
+ID_PAGE_BITS = 22
+ID_LINE_BITS = 25
 
 
 def with_usability(fetches: DataFrame) -> DataFrame:
     """Add ``records`` (array length of a usable answer, else NULL) and ``usable``.
 
-    ``json_array_length`` validates the whole body and counts its elements
-    without building them, so truncated bodies and HTML error pages are
-    NULL here.
+    ``json_array_length`` counts the elements without building them and is
+    NULL for truncated bodies and HTML error pages. It stops at the array's
+    end, so the body must also be the only element of an array around it:
+    text after the array makes an answer unusable too.
     """
-    records = F.when(F.col("http_status") == 200, F.json_array_length("body"))
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    records = F.when((F.col("http_status") == 200) & alone, F.json_array_length("body"))
     return fetches.withColumn("records", records.cast("bigint")).withColumn("usable", F.col("records").isNotNull())
 
 
@@ -125,6 +127,12 @@ def chosen_bodies(fetches: DataFrame, answers: DataFrame | None = None) -> DataF
     return fetches.join(answers.select("fetch_id"), "fetch_id", "left_semi")
 
 
+def _objects(body: Column) -> Column:
+    """The elements of a JSON array as text, NULL for those that aren't objects."""
+    elements = F.from_json(body, "array<variant>")
+    return F.transform(elements, lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.to_json(e)))
+
+
 def _decoded_records(body: Column) -> Column:
     """The records of a JSON array body, each as a struct of the nine text fields.
 
@@ -132,8 +140,9 @@ def _decoded_records(body: Column) -> Column:
     element is not an object; only such bodies are decoded element by
     element, where a non-object element gives nine NULL fields.
     """
-    whole = F.from_json(body, RECORDS_AS_TEXT)
-    per_element = F.transform(F.from_json(body, ELEMENTS_AS_TEXT), lambda e: F.from_json(e, RAW_RECORD_SCHEMA))
+    nothing = F.from_json(F.lit("{}"), RAW_RECORD_SCHEMA)
+    whole = F.transform(F.from_json(body, RECORDS_AS_TEXT), lambda e: F.coalesce(e, nothing))
+    per_element = F.transform(_objects(body), lambda e: F.coalesce(F.from_json(e, RAW_RECORD_SCHEMA), nothing))
     return F.coalesce(whole, per_element)
 
 
@@ -248,8 +257,8 @@ def record_violations(checked: DataFrame) -> DataFrame:
 def record_id(source_date: Column, page: Column, line_no: Column) -> Column:
     """Fact row id from the record's day, page and position: stable across reloads, unique.
 
-    Days since 1970 fill the high 16 bits, the page the next 16 and the
-    position the low 31; values outside those ranges fail the job rather
+    Days since 1970 fill the high 16 bits, the page the next 22 and the
+    position the low 25; values outside those ranges fail the job rather
     than risk a collision.
     """
     day = F.unix_date(source_date).cast("bigint")
@@ -364,7 +373,7 @@ def feed_schema_check(fetches: DataFrame, answers: DataFrame | None = None) -> D
     """
     bodies = chosen_bodies(fetches, answers)
     elements = bodies.select(
-        "fetch_id", "source_date", "page", F.explode(F.from_json("body", ELEMENTS_AS_TEXT)).alias("_el")
+        "fetch_id", "source_date", "page", F.explode(_objects(F.col("body"))).alias("_el")
     )
     keyed = elements.select(
         "fetch_id", "source_date", "page", F.array_distinct(F.json_object_keys("_el")).alias("_keys")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basket.functions.dates import purchase_date, scale_period_start
+from basket.functions.dates import in_period, purchase_date, scale_period_start
 from basket.operators import clients, cohorts, products
 from basket.schema import ANALYSES, SCALES
 
@@ -75,14 +75,18 @@ def valid_presets(presets: DataFrame, analysis: str) -> DataFrame:
 
 
 def preset_days(valid: DataFrame) -> DataFrame:
-    """One row per (preset, day of its period), checked to be small enough to broadcast."""
+    """One row per (preset, day of its period), broadcast if the presets cover few enough."""
     days = valid.select(
         "preset_id", "scale", "as_of", F.explode(F.sequence("start_date", "end_date")).alias("purchase_date")
     )
     total = valid.agg(F.sum(F.datediff("end_date", "start_date") + 1).alias("n")).first()["n"] or 0
-    if total > MAX_PRESET_DAYS:
-        raise ValueError(f"presets cover {total} preset-days, more than {MAX_PRESET_DAYS}")
-    return F.broadcast(days)
+    return F.broadcast(days) if total <= MAX_PRESET_DAYS else days
+
+
+def _within(purchases: DataFrame, days: DataFrame) -> DataFrame:
+    """Purchases from the first to the last preset day; the filter reaches the scan."""
+    first, last = days.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+    return purchases.where(in_period(first, last)) if first else purchases.limit(0)
 
 
 def _in_presets(daily: DataFrame, days: DataFrame) -> DataFrame:
@@ -92,6 +96,7 @@ def _in_presets(daily: DataFrame, days: DataFrame) -> DataFrame:
 def preset_abc_xyz(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     """ABC/XYZ rows of every valid abc_xyz preset, keyed by preset_id."""
     days = preset_days(valid_presets(presets, "abc_xyz"))
+    purchases = _within(purchases, days)
     daily = purchases.withColumn("purchase_date", purchase_date()).groupBy("product_id", "purchase_date").agg(
         F.sum("quantity").alias("quantity"),
         F.sum("discount_per_item").alias("discount_per_item"),
@@ -110,6 +115,7 @@ def preset_rfm(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     A NULL as_of is harmless: recency shifts equally for every client.
     """
     days = preset_days(valid_presets(presets, "rfm"))
+    purchases = _within(purchases, days)
     daily = clients.daily_client_spend(purchases)
     rows = _in_presets(daily, days)
     # as_of depends on the preset alone, so grouping by it too changes nothing.
@@ -123,6 +129,7 @@ def preset_rfm(purchases: DataFrame, presets: DataFrame) -> DataFrame:
 def preset_cohort_ltv(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     """Cohort LTV rows of every valid cohort_ltv preset, keyed by preset_id."""
     days = preset_days(valid_presets(presets, "cohort_ltv"))
+    purchases = _within(purchases, days)
     daily = purchases.withColumn("purchase_date", purchase_date()).groupBy("client_id", "purchase_date").agg(
         F.sum("total_price").alias("total_price")
     )
@@ -133,6 +140,7 @@ def preset_cohort_ltv(purchases: DataFrame, presets: DataFrame) -> DataFrame:
 def preset_cohort_activity(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     """Cohort activity lines of every valid cohort_activity preset (one row per line and preset)."""
     days = preset_days(valid_presets(presets, "cohort_activity"))
+    purchases = _within(purchases, days)
     lines = purchases.select("client_id", purchase_date().alias("purchase_date"))
     rows = _in_presets(lines, days).withColumn("purchase_datetime", F.col("purchase_date").cast("timestamp_ntz"))
     return cohorts.activity_from_rows(rows, ["preset_id"])

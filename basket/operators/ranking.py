@@ -36,7 +36,7 @@ OrderKey = tuple[str, bool]
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 DEFAULT_MAX_BUCKETS = 256
-# Independent orderings run together (presets, snapshots, scales) are few.
+# The table of independent orderings (presets, snapshots, scales) is broadcast up to so many.
 MAX_GROUPS = 100_000
 SAMPLES_PER_BUCKET = 64
 
@@ -211,9 +211,7 @@ def ordered_prefix(
             *[F.coalesce(F.sum(f"_gt{c}").over(gw), F.lit(0)).alias(f"_goff{c}") for c in value_cols],
         )
         n_groups = per_group.count()
-        if n_groups > MAX_GROUPS:
-            raise ValueError(f"{n_groups} groups in one ordering, more than {MAX_GROUPS}; order each group set separately")
-        joined = joined.join(F.broadcast(groups), group_cols)
+        joined = joined.join(F.broadcast(groups) if n_groups <= MAX_GROUPS else groups, group_cols)
         group_start_n = F.col("_goff_n")
         group_start = {c: F.col(f"_goff{c}") for c in value_cols}
         group_n = F.col("_gn")

@@ -32,7 +32,8 @@ CLUSTER_KEY = ("purchase_month", "client_id", "product_id", "purchase_datetime",
 def cluster_purchases(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
     """Write ``df`` (fact rows) to ``path`` in the clustered layout, replacing what was there."""
     rows = df.count()
-    files = max(1, math.ceil(rows / rows_per_file))
+    # At least a task for each core, so that a hot client is spread at any size.
+    files = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_file))
     staged = df.select(*FACT_COLUMNS).withColumn("purchase_month", F.trunc(F.to_date("purchase_datetime"), "month"))
     (
         staged.repartitionByRange(files, *CLUSTER_KEY)
