@@ -13,6 +13,8 @@ from basket.session import job_dir
 
 #: A side of up to so many rows of a few numbers (about 50 MB) is sent to every executor; array elements count as rows.
 BROADCAST_ROWS = 1_000_000
+#: Size of the filter that spares texts without results the shuffle (8 MB). When it fills up, more texts move.
+FILTER_BITS = 1 << 26
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
@@ -39,6 +41,20 @@ def join_results(docs: DataFrame, results: DataFrame, keys: Sequence[str], how:
     return kept.join(renamed, same, how).select(*[F.col(f"`{c}`") for c in kept.columns], *[F.col(f"__right_{c}").alias(c) for c in added])
 
 
+def join_shuffled(docs: DataFrame, results: DataFrame, key: str) -> DataFrame:
+    """Inner join with a materialised table that grows with the texts, of which only those with results are shuffled.
+
+    A bitmap of hashed keys, of fixed size, goes to every executor and tells the
+    texts without results. Key columns have the same type; null keys don't match.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    marks = results.groupBy(F.bitmap_bucket_number(place).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("__bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("__bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(place) == F.col("__bucket")) & (F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1)
+    return docs.join(F.broadcast(marks), marked, "left_semi").join(results.hint("merge"), key)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches cut anew so that none parts rows of one key, from batches in which equal keys follow each other."""
     held: list[pa.RecordBatch] = []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basket.llm.joining import join_results, whole_groups, written
+from basket.llm.joining import join_shuffled, whole_groups, written
 from basket.llm.rolling import byte_codes, groups_of_texts, range_hashes, run_hashes, text_buffers, window_minima, words
 from basket.session import shared_dir
 
@@ -179,7 +179,7 @@ def find_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
     parts = F.collect_list(F.struct("anchor", "start", "windows")).alias("parts")
     differing = written(found.where("anchor IS NOT NULL").groupBy("doc_id").agg(parts), "differing")
     matched = (
-        join_results(docs, differing, ["doc_id"])
+        join_shuffled(docs, differing, "doc_id")
         .mapInArrow(fetch, "anchor long, doc_id long, start long, windows long, piece binary")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(match, "doc_id long, start long, windows long")
