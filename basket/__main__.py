@@ -3,6 +3,7 @@
 Commands:
 
 * ``fetch``     - request the feed days ``[start, end)`` and land the answers;
+* ``update``    - both in one call: request the days ``[start, end)`` and load them;
 * ``backfill``  - load the feed days ``[start, end)`` into a warehouse folder;
 * ``daily``     - load the day before ``--run-date`` and refresh the dashboard
   results when ``--presets`` is given (the 07:00 job);
@@ -43,6 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", required=True, help="fetch-log folder the loads read")
     p.add_argument("--paged", action="store_true")
 
+    p = sub.add_parser("update", help="request the feed days [start, end) and load them into a warehouse")
+    p.add_argument("--url", required=True)
+    p.add_argument("--start", type=_date, required=True)
+    p.add_argument("--end", type=_date, required=True)
+    p.add_argument("--landing", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--paged", action="store_true")
+
     p = sub.add_parser("backfill", help="load the feed days [start, end)")
     p.add_argument("--fetches", required=True, help="fetch log table (Parquet)")
     p.add_argument("--warehouse", required=True)
@@ -93,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
         from basket.sources.feed_source import land_feed
 
         land_feed(spark, args.url, args.start, args.end, args.landing, args.paged)
+    elif args.command == "update":
+        loads.fetch_and_backfill(spark, args.url, args.landing, args.warehouse, args.start, args.end, args.paged)
     elif args.command == "backfill":
         loads.backfill_load(
             spark,

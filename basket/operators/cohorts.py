@@ -76,16 +76,16 @@ def client_month_revenue(rows: DataFrame, group_cols: Sequence[str] = ()) -> Dat
     """Per client and calendar month: revenue, plus the client's cohort month.
 
     One row per (client, month): a wholesale account contributes one row per
-    month however many lines it has.  The cohort join is between two
-    client-level tables.
+    month however many lines it has.  The cohort is a minimum over these few
+    rows per client, so the purchases are scanned once.
     """
     monthly = (
-        rows.withColumn("month", F.trunc(purchase_date(), "month"))
+        rows.where(F.col("client_id").isNotNull())
+        .withColumn("month", F.trunc(purchase_date(), "month"))
         .groupBy(*group_cols, "client_id", "month")
         .agg(F.sum("total_price").alias("revenue"))
     )
-    cohorts = monthly.groupBy(*group_cols, "client_id").agg(F.min("month").alias("cohort"))
-    return monthly.join(cohorts, [*group_cols, "client_id"])
+    return monthly.withColumn("cohort", F.min("month").over(Window.partitionBy(*group_cols, "client_id")))
 
 
 def ltv_from_client_months(client_months: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -169,10 +169,8 @@ def cohort_retention(purchases: DataFrame, start: DateLike, end: DateLike) -> Da
     """
     months = client_month_revenue(purchases.where(in_period(start, end)))
     active = months.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_clients"))
-    sizes = months.where(F.col("month") == F.col("cohort")).groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
-    return active.join(sizes, "cohort").select(
+    first_month = F.when(F.col("month") == F.col("cohort"), F.col("active_clients"))
+    return active.withColumn("cohort_size", F.max(first_month).over(Window.partitionBy("cohort"))).select(
         "cohort",
         F.months_between("month", "cohort").cast("int").alias("months_since"),
         "active_clients",
@@ -191,16 +189,18 @@ def cohort_cumulative_ltv(purchases: DataFrame, start: DateLike, end: DateLike)
     """
     end_month = as_date(end).replace(day=1)
     months = client_month_revenue(purchases.where(in_period(start, end)))
-    per_month = months.groupBy("cohort", "month").agg(F.sum("revenue").alias("revenue"))
-    sizes = months.where(F.col("month") == F.col("cohort")).groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("cohort_size")
+    per_month = months.groupBy("cohort", "month").agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("clients"))
+    per_cohort = per_month.groupBy("cohort").agg(
+        F.max(F.when(F.col("month") == F.col("cohort"), F.col("clients"))).alias("cohort_size"),
+        F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("_revenues"),
     )
-    grid = sizes.withColumn(
+    grid = per_cohort.withColumn(
         "month", F.explode(F.sequence(F.col("cohort"), F.lit(end_month), F.expr("INTERVAL 1 MONTH")))
     )
     running = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.join(per_month, ["cohort", "month"], "left").withColumn(
-        "cumulative_revenue", F.sum(F.coalesce(F.col("revenue"), F.lit(0))).over(running).cast(MONEY_SUM)
+    revenue = F.coalesce(F.try_element_at("_revenues", F.col("month")), F.lit(0))
+    filled = grid.withColumn("_revenue", revenue).withColumn(
+        "cumulative_revenue", F.sum("_revenue").over(running).cast(MONEY_SUM)
     )
     return filled.select(
         "cohort",

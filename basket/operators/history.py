@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basket.functions.dates import DateLike, as_date, local_timestamp
+from basket.functions.dates import local_timestamp
 from basket.operators import skew
 from basket.schema import FACT_COLUMNS, LINE_COLUMNS, MONEY_SUM
 
@@ -55,26 +55,26 @@ def client_repeat_lines(purchases: DataFrame) -> DataFrame:
 
     Lines are identical when all eight business columns are equal (NULLs
     equal).  Rows are first reduced to (line, load date) counts, so a line
-    repeated a million times is one row per load; the group size is then a
-    window over those few rows.  Columns: client_id, groups (lines seen two
+    repeated a million times is one row per load, then to (client, load date).
+    Columns: client_id, groups (lines seen two
     or more times), extra_lines (rows beyond the first of each), loads
     (distinct load dates among those rows).
     """
-    per_load = _line_loads(purchases)
     line = Window.partitionBy(*LINE_COLUMNS)
-    sized = per_load.withColumn("_line_rows", F.sum("rows").over(line)).where(F.col("_line_rows") >= 2)
-    per_line = sized.groupBy(*LINE_COLUMNS).agg(
-        F.sum("rows").alias("_rows")
+    per_load = _line_loads(purchases).select(
+        "client_id",
+        "load_date",
+        "rows",
+        F.sum("rows").over(line).alias("_line_rows"),
+        F.row_number().over(line.orderBy("load_date")).alias("_nth_load"),
     )
-    per_client = per_line.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("groups"), (F.sum("_rows") - F.count(F.lit(1))).alias("extra_lines")
+    per_client_load = per_load.where(F.col("_line_rows") >= 2).groupBy("client_id", "load_date").agg(
+        F.count_if(F.col("_nth_load") == 1).alias("groups"), F.sum("rows").alias("rows")
     )
-    loads = sized.groupBy("client_id").agg(F.count_distinct("load_date").alias("loads"))
-    return per_client.join(loads, "client_id").select(
-        "client_id",
-        F.col("groups").cast("bigint").alias("groups"),
-        F.col("extra_lines").cast("bigint").alias("extra_lines"),
-        F.col("loads").cast("bigint").alias("loads"),
+    return per_client_load.groupBy("client_id").agg(
+        F.sum("groups").alias("groups"),
+        (F.sum("rows") - F.sum("groups")).alias("extra_lines"),
+        F.count("load_date").alias("loads"),
     )
 
 
@@ -84,16 +84,20 @@ def history_without_replays(purchases: DataFrame, hot_rows: int = skew.DEFAULT_H
     Within each group of identical lines only rows from the group's earliest
     load are kept (all of them: identical lines within one load are real
     repeat purchases).  A row without a load time counts as the earliest
-    load.  The earliest load per line is a pre-aggregated grouping joined
-    back on the line, as one struct key (struct equality treats NULL fields
-    as equal, which is the NULL-safe match the lines need); a line repeated
-    more than ``hot_rows`` times is split over several tasks.
+    load.  Only lines that several loads wrote can lose rows, so just these
+    few are kept with their earliest load and joined back, as one struct key
+    (struct equality treats NULL fields as equal, which is the NULL-safe match
+    the lines need); one repeated more than ``hot_rows`` times is split over
+    several tasks.
     """
     earliest = F.coalesce(load_date(), F.lit("0001-01-01").cast("date"))
     keyed = purchases.select(*FACT_COLUMNS, F.struct(*LINE_COLUMNS).alias("_line"), earliest.alias("_load"))
-    first_load = keyed.groupBy("_line").agg(F.min("_load").alias("_first_load"), F.count(F.lit(1)).alias("_rows"))
-    joined = skew.salted_join(keyed, first_load, ["_line"], "_rows", ["id"], hot_rows)
-    return joined.where(F.col("_load") == F.col("_first_load")).select(*FACT_COLUMNS)
+    loads = keyed.groupBy("_line").agg(
+        F.min("_load").alias("_first_load"), F.max("_load").alias("_last_load"), F.count(F.lit(1)).alias("_rows")
+    )
+    replayed = loads.where(F.col("_last_load") > F.col("_first_load")).drop("_last_load")
+    joined = skew.salted_join(keyed, replayed, ["_line"], "_rows", ["id"], hot_rows, "left")
+    return joined.where(F.col("_first_load").isNull() | (F.col("_load") == F.col("_first_load"))).select(*FACT_COLUMNS)
 
 
 def constraint_violations(df: DataFrame) -> Column:
@@ -187,11 +191,6 @@ def unified_purchases(history: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def in_dates(df: DataFrame, start: DateLike, end: DateLike, col: str = "source_date") -> DataFrame:
-    """Rows with ``col`` in ``[start, end)``."""
-    return df.where((F.col(col) >= F.lit(as_date(start))) & (F.col(col) < F.lit(as_date(end))))
-
-
 __all__: Sequence[str] = (
     "approx_daily_clients",
     "client_repeat_lines",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basket.functions.dates import DateLike
 from basket.operators import clients, products
+from basket.session import shared_dir
 
 
 def class_transitions(snapshots: DataFrame, snapshot_col: str, key: str, classes: Sequence[str]) -> DataFrame:
@@ -27,6 +28,8 @@ def class_transitions(snapshots: DataFrame, snapshot_col: str, key: str, classes
     ``from_<c>`` and ``to_<c>`` for each class column (NULL where the entity
     is absent from that snapshot), and ``entities``.
     """
+    shared_dir(snapshots.sparkSession)
+    snapshots = snapshots.checkpoint()  # read three times below
     first, last = snapshots.agg(F.min(snapshot_col), F.max(snapshot_col)).first()
     current = snapshots.select(
         F.col(snapshot_col).alias("_snap"), key, *[F.col(c).alias(f"to_{c}") for c in classes]

@@ -33,6 +33,8 @@ from basket.operators.history import history_migration
 from basket.operators.history import unified_purchases as unify
 from basket.schema import FACT_SCHEMA, RAW_FIELDS
 from basket.session import shared_dir
+from basket.sources.feed_source import land_feed
+from basket.sources.tables import read_fetches
 from basket.sources.warehouse import replace_days
 
 FACT_TABLE_SCHEMA = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("source_date", T.DateType(), False)])
@@ -90,6 +92,37 @@ def _done_days(spark: SparkSession, warehouse: str, loaded_at: dt.datetime, lo:
     return feed.in_days(audit, lo, hi).where(F.col("loaded_at") == local_timestamp(loaded_at)).count()
 
 
+def _day_outcomes(fetches: DataFrame, lo: dt.date, hi: dt.date, loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(checked records, audit rows) of the source days ``[lo, hi)``, each body validated and decoded once."""
+    shared_dir(fetches.sparkSession)
+    fetches = feed.in_days(fetches, lo, hi)
+    # One small row per requested page: validated once, used for the answer
+    # choice and for the audit.
+    pages = feed.page_outcomes(fetches).checkpoint(eager=True)
+    checked = feed.check_records(feed.decode_feed(fetches, feed.answers_from_pages(pages))).checkpoint(eager=True)
+    requests = feed.day_outcomes_from_pages(pages)
+    audit = feed.audit_from(feed.date_spine(fetches, lo, hi), requests, feed.record_outcomes(checked))
+    return checked, audit.withColumn("loaded_at", local_timestamp(loaded_at))
+
+
+def write_audit(spark: SparkSession, fetches: DataFrame, warehouse: str, start: DateLike, end: DateLike) -> DataFrame:
+    """Write the audit rows of the source days ``[start, end)`` without loading them; returns the counts per day."""
+    lo, hi = as_date(start), as_date(end)
+    _, audit = _day_outcomes(fetches, lo, hi, dt.datetime.now().replace(microsecond=0))
+    replace_days(audit, table_paths(warehouse)["audit"], rows=max(0, (hi - lo).days))
+    return feed.in_days(read_loaded(spark, warehouse, "audit"), lo, hi).select("source_date", *feed.AUDIT_COUNTS)
+
+
+def write_quarantine(spark: SparkSession, fetches: DataFrame, warehouse: str) -> DataFrame:
+    """Write the rejected records of every fetched day, replacing those days; returns the quarantine rows."""
+    shared_dir(spark)
+    rejected = feed.rejected_records(feed.check_records(feed.decode_feed(fetches))).checkpoint()
+    clean = fetches.select("source_date").distinct().join(rejected, "source_date", "left_anti")
+    days = [r.source_date for r in clean.collect()]  # one small row per day
+    replace_days(rejected, table_paths(warehouse)["quarantine"], days, ["fetch_id", "line_no"])
+    return read_loaded(spark, warehouse, "quarantine").select(*rejected.columns)
+
+
 def load_days(
     spark: SparkSession,
     fetches: DataFrame,
@@ -100,16 +133,8 @@ def load_days(
 ) -> dict[str, int]:
     """Load the source days ``[start, end)`` of ``fetches`` into ``warehouse``; returns counts."""
     lo, hi = as_date(start), as_date(end)
-    shared_dir(spark)
     paths = table_paths(warehouse)
-    fetches = feed.in_days(fetches, lo, hi)
-    # One small row per requested page: validated once, used for the answer
-    # choice and for the audit.
-    pages = feed.page_outcomes(fetches).checkpoint(eager=True)
-    checked = feed.check_records(feed.decode_feed(fetches, feed.answers_from_pages(pages))).checkpoint(eager=True)
-    requests = feed.day_outcomes_from_pages(pages)
-    audit = feed.audit_from(feed.date_spine(fetches, lo, hi), requests, feed.record_outcomes(checked))
-    audit = audit.withColumn("loaded_at", local_timestamp(loaded_at))
+    checked, audit = _day_outcomes(fetches, lo, hi, loaded_at)
     # One small row per day of the batch: which days end without accepted or rejected rows.
     counts = audit.select("source_date", "accepted", "rejected").collect()
     no_accepted = [r.source_date for r in counts if r.accepted == 0]
@@ -152,6 +177,19 @@ def backfill_load(
     return feed.in_days(read_loaded(spark, warehouse, "purchases"), lo, hi)
 
 
+def fetch_and_backfill(
+    spark: SparkSession, url: str, landing: str, warehouse: str, start: DateLike, end: DateLike, paged: bool = True
+) -> DataFrame:
+    """Request the days ``[start, end)`` from the feed at ``url`` and load them; returns their fact rows.
+
+    The answers join the fetch log at ``landing``, and each page is loaded from
+    the latest usable answer of all runs, so a failed request costs nothing
+    that an earlier run had fetched.
+    """
+    land_feed(spark, url, as_date(start), as_date(end), landing, paged)
+    return backfill_load(spark, read_fetches(spark, landing), warehouse, start, end)
+
+
 def daily_load(
     spark: SparkSession, fetches: DataFrame, warehouse: str, run_date: DateLike, loaded_at: dt.datetime | None = None
 ) -> DataFrame:

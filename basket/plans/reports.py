@@ -19,7 +19,7 @@ from basket.operators import presets as preset_ops
 from basket.operators import transitions
 from basket.plans import dashboard, loads
 from basket.schema import FACT_COLUMNS
-from basket.session import job_dir
+from basket.session import job_dir, shared_dir
 from basket.sources import layout
 from basket.sources.tables import read_fetches, read_presets, read_purchases, table_path
 
@@ -60,9 +60,9 @@ def product_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return products.stats_from_periods(
-        products.product_period_sales(purchases(spark, tables_dir), REPORT_START, REPORT_END, "month")
-    )
+    sales = products.product_period_sales(purchases(spark, tables_dir), REPORT_START, REPORT_END, "month")
+    shared_dir(spark)
+    return products.stats_from_periods(sales).checkpoint()  # the ranking reads it more than once
 
 
 def revenue_cumulative_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,13 +245,13 @@ def accepted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed records breaking a rule, with raw values and reasons."""
-    return feed.rejected_records(_checked(spark, tables_dir))
+    """Feed records breaking a rule, written to a fresh quarantine table with raw values and reasons."""
+    return loads.write_quarantine(spark, fetches(spark, tables_dir), job_dir(spark, "quarantine"))
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day load outcome over the feed period."""
-    return feed.load_audit(fetches(spark, tables_dir), _checked(spark, tables_dir), FEED_START, FEED_END)
+    """Per-day load outcome over the feed period, written to a fresh audit table."""
+    return loads.write_audit(spark, fetches(spark, tables_dir), job_dir(spark, "audit"), FEED_START, FEED_END)
 
 
 def missing_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,22 @@ def test_landed_feed_loads(spark):
     assert audit[dt.date(2025, 1, 3)] == (1, 0, 1)
 
 
+def test_update_command_fetches_and_loads(spark):
+    from basket.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_answers(folder)
+    landing, warehouse = os.path.join(folder, "landing"), os.path.join(folder, "wh")
+    command = ["update", "--url", f"file://{folder}", "--start", "2025-01-01", "--end", "2025-01-04", "--paged"]
+    for _ in range(2):  # a second run changes nothing
+        assert main([*command, "--landing", landing, "--warehouse", warehouse]) == 0
+        loaded = loads.read_loaded(spark, warehouse)
+        assert {r.source_date: r["count"] for r in loaded.groupBy("source_date").count().collect()} == {
+            dt.date(2025, 1, 1): 2,
+            dt.date(2025, 1, 2): 3,
+        }
+
+
 def test_landing_folder_reads_every_fetch_run(spark):
     from basket.sources.tables import read_fetches
 

@@ -114,3 +114,12 @@ def test_cohort_activity_with_hot_clients_split(purchases):
     plain = sorted(tuple(r) for r in cohorts.cohort_activity(purchases, START, END, order=False).collect())
     salted = sorted(tuple(r) for r in cohorts.cohort_activity(purchases, START, END, order=False, hot_rows=1).collect())
     assert salted == plain
+
+
+def test_abc_xyz_matrix(purchases):
+    matrix = products.abc_xyz_matrix(products.abc_xyz(purchases, START, END, "month"))
+    assert sorted(tuple(r) for r in matrix.collect()) == [
+        ("A", "X", 2, D("800.00"), 13),
+        ("B", "Y", 1, D("150.00"), 3),
+        ("C", "Z", 2, D("50.00"), 4),
+    ]

@@ -31,6 +31,11 @@ def test_period_filter_reaches_the_scan(spark, small, name):
     assert "LessThan(purchase_datetime" in text
 
 
+@pytest.mark.parametrize("name", ["cohort_ltv", "cohort_retention", "cohort_cumulative_ltv", "client_repeat_lines"])
+def test_purchases_are_scanned_once(spark, small, name):
+    assert plan_text(getattr(reports, name)(spark, small)).count("FileScan parquet") == 1
+
+
 def test_columns_are_pruned(spark, small):
     text = plan_text(reports.cohort_ltv(spark, small))
     assert "ReadSchema: struct<client_id:int,total_price:decimal(10,2),purchase_datetime:timestamp_ntz>" in text

@@ -25,3 +25,18 @@ def test_rfm_transitions_match_brute_force(spark, small):
             expected[(snap, *before.get(c, (None,) * 3), *after.get(c, (None,) * 3))] += 1
     got = {tuple(r)[:-1]: r.clients for r in transitions.rfm_transitions(purchases, "2024-01-01", "2024-06-01").collect()}
     assert got == dict(expected)
+
+
+def test_class_transitions_by_hand(spark):
+    """Made-up snapshots: product 1 falls from A to B, 2 stays, 3 drops out, 4 appears."""
+    january, february = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    rows = [(january, 1, "A", "X"), (january, 2, "C", "Z"), (january, 3, "B", "Y")]
+    rows += [(february, 1, "B", "X"), (february, 2, "C", "Z"), (february, 4, "A", "Y")]
+    snapshots = spark.createDataFrame(rows, "window_end date, product_id int, abc_total_price string, xyz_category string")
+    moves = transitions.class_transitions(snapshots, "window_end", "product_id", ["abc_total_price", "xyz_category"])
+    assert {tuple(r) for r in moves.collect()} == {
+        (february, "A", "X", "B", "X", 1),
+        (february, "C", "Z", "C", "Z", 1),
+        (february, "B", "Y", None, None, 1),
+        (february, None, None, "A", "Y", 1),
+    }
