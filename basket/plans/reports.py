@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from basket.functions.dates import in_period
-from basket.operators import clients, cohorts, feed, history, products
+from basket.operators import assortment, clients, cohorts, feed, history, products, returning, sales
 from basket.operators import presets as preset_ops
 from basket.operators import transitions
 from basket.plans import dashboard, loads
@@ -31,6 +31,8 @@ REPORT_AS_OF = dt.date(2025, 1, 1)
 # Months whose trailing-year snapshots the history reports track.
 TRACK_FIRST_MONTH = dt.date(2024, 1, 1)
 TRACK_LAST_MONTH = dt.date(2024, 12, 1)
+# The return forecast looks from here to the end of the period.
+FORECAST_FROM = dt.date(2024, 10, 1)
 
 
 def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,3 +430,23 @@ def abc_xyz_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_gender_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers and revenue per month and normalised gender over the standard period."""
     return clients.gender_mix(purchases(spark, tables_dir), REPORT_START, REPORT_END)
+
+
+def sales_dynamics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and buyers of every day, week, month, quarter and year of the standard period."""
+    return sales.sales_dynamics(purchases(spark, tables_dir), REPORT_START, REPORT_END)
+
+
+def segment_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the clients of each RFM cell buy of each ABC/XYZ class (standard period)."""
+    return assortment.segment_assortment(purchases(spark, tables_dir), REPORT_START, REPORT_END)
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least one client in a hundred bought both of (standard period)."""
+    return assortment.product_affinity(purchases(spark, tables_dir), REPORT_START, REPORT_END)
+
+
+def client_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each client was to buy in the last quarter of the standard period, and whether it did."""
+    return returning.client_return_forecast(purchases(spark, tables_dir), FORECAST_FROM, REPORT_END)
