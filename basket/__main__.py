@@ -85,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("report", help="run one standard report and write it as Parquet")
     p.add_argument("name", help="a function of basket.plans.reports, e.g. abc_xyz")
     p.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
-    p.add_argument("--out", required=True)
+    p.add_argument("--out", required=True, help="new folder for the result")
     return parser
 
 
@@ -135,7 +135,7 @@ def main(argv: list[str] | None = None) -> int:
         if query is None or args.name.startswith("_"):
             print(f"unknown report {args.name!r}", file=sys.stderr)
             return 2
-        query(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        query(spark, args.tables).write.parquet(args.out)
     return 0
 
 

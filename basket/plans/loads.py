@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from basket.operators.history import unified_purchases as unify
 from basket.schema import FACT_SCHEMA, RAW_FIELDS
 from basket.session import shared_dir
 from basket.sources.feed_source import land_feed
+from basket.sources.jdbc import replace_exported_day
 from basket.sources.tables import read_fetches
 from basket.sources.warehouse import replace_days
 
@@ -178,7 +180,15 @@ def backfill_load(
 
 
 def fetch_and_backfill(
-    spark: SparkSession, url: str, landing: str, warehouse: str, start: DateLike, end: DateLike, paged: bool = True
+    spark: SparkSession,
+    url: str,
+    landing: str,
+    warehouse: str,
+    start: DateLike,
+    end: DateLike,
+    paged: bool = True,
+    feed_options: Mapping[str, str] | None = None,
+    days_per_batch: int = 31,
 ) -> DataFrame:
     """Request the days ``[start, end)`` from the feed at ``url`` and load them; returns their fact rows.
 
@@ -186,8 +196,31 @@ def fetch_and_backfill(
     the latest usable answer of all runs, so a failed request costs nothing
     that an earlier run had fetched.
     """
-    land_feed(spark, url, as_date(start), as_date(end), landing, paged)
-    return backfill_load(spark, read_fetches(spark, landing), warehouse, start, end)
+    land_feed(spark, url, as_date(start), as_date(end), landing, paged, feed_options)
+    return backfill_load(spark, read_fetches(spark, landing), warehouse, start, end, days_per_batch=days_per_batch)
+
+
+def fetch_load_export_day(
+    spark: SparkSession,
+    url: str,
+    landing: str,
+    warehouse: str,
+    run_date: DateLike,
+    database: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    feed_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The morning run: request the day before ``run_date``, load it, and put its rows into a database table.
+
+    The day is replaced in the fact table and in the database, so a repeated
+    run doubles nothing. Returns the day's fact rows.
+    """
+    end = as_date(run_date)
+    day = end - dt.timedelta(days=1)
+    loaded = fetch_and_backfill(spark, url, landing, warehouse, day, end, feed_options=feed_options)
+    replace_exported_day(loaded, database, table, day, properties)
+    return loaded
 
 
 def daily_load(

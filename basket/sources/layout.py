@@ -30,7 +30,7 @@ CLUSTER_KEY = ("purchase_month", "client_id", "product_id", "purchase_datetime",
 
 
 def cluster_purchases(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
-    """Write ``df`` (fact rows) to ``path`` in the clustered layout, replacing what was there."""
+    """Write ``df`` (fact rows) to ``path`` in the clustered layout; ``path`` must be new."""
     rows = df.count()
     # At least a task for each core, so that a hot client is spread at any size.
     files = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_file))
@@ -38,8 +38,7 @@ def cluster_purchases(df: DataFrame, path: str, rows_per_file: int = 2_000_000)
     (
         staged.repartitionByRange(files, *CLUSTER_KEY)
         .sortWithinPartitions(*CLUSTER_KEY)
-        .write.mode("overwrite")
-        .option("parquet.bloom.filter.enabled#client_id", "true")
+        .write.option("parquet.bloom.filter.enabled#client_id", "true")
         .option("parquet.bloom.filter.enabled#product_id", "true")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("purchase_month")

@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION = "source_date"
@@ -49,6 +50,14 @@ def register_day_table(spark: SparkSession, path: str, schema: T.StructType) ->
     return name
 
 
+def _held_days(spark: SparkSession, path: str, schema: T.StructType, days: set[dt.date]) -> list[dt.date]:
+    """Those of ``days`` that have rows in the table at ``path``, found in one job."""
+    if not days:
+        return []
+    held = spark.read.schema(schema).parquet(path).where(F.col(PARTITION).between(F.lit(min(days)), F.lit(max(days))))
+    return sorted(days & {r[PARTITION] for r in held.select(PARTITION).distinct().collect()})
+
+
 def replace_days(
     df: DataFrame,
     path: str,
@@ -83,7 +92,7 @@ def replace_days(
     typed_nulls = ", ".join(
         f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ordered.schema.fields if f.name != PARTITION
     )
-    for day in sorted(set(empty_days)):
+    for day in _held_days(spark, path, ordered.schema, set(empty_days)):
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{day.isoformat()}') "
             f"SELECT {typed_nulls} WHERE false"

@@ -108,7 +108,7 @@ def test_failed_page_costs_no_later_page(spark, monkeypatch):
 
     # Made-up service: page 2 never answers, page 4 is the empty last one.
     answers = {1: (200, json.dumps([ANSWER])), 3: (200, json.dumps([ANSWER])), 4: (200, "[]")}
-    monkeypatch.setattr(feed_source, "_request", lambda url, day, page, timeout: answers.get(page, (503, "<html>")))
+    monkeypatch.setattr(feed_source, "_request", lambda url, day, page, timeout, opener: answers.get(page, (503, "<html>")))
     reader = feed_source.FeedReader({"url": "feed", "start": "2025-01-01", "end": "2025-01-02", "paged": "true", "attempts": "2"})
     rows = list(reader.read(reader.partitions()[0]))
     assert [(r[2], r[4]) for r in rows] == [(1, 200), (2, 503), (2, 503), (3, 200), (4, 200)]
