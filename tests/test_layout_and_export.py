@@ -1,5 +1,6 @@
 """The clustered layout and the database export return exactly the input rows."""
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -46,3 +47,21 @@ def test_export_appends_exact_rows(spark, small):
     assert rows_of(back) == rows_of(purchases)
     jdbc.export_to_database(purchases, url, "PURCHASES", properties=props)
     assert jdbc.read_database(spark, url, "PURCHASES", props).count() == 2 * purchases.count()
+
+
+def test_exported_day_is_replaced_and_others_stay(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first, second = dt.date(2025, 2, 8), dt.date(2025, 2, 9)
+
+    def put(day, ids):
+        rows = spark.createDataFrame([(i, day) for i in ids], "id long, source_date date")
+        jdbc.replace_exported_day(rows, url, "PURCHASES", day, props)
+
+    put(first, [1, 2])
+    put(second, [3])
+    put(first, [2, 4])
+    put(second, [])
+    back = jdbc.read_database(spark, url, "PURCHASES", props, split_by=("id", 1, 3), connections=2)
+    assert back.rdd.getNumPartitions() == 2
+    assert sorted(map(tuple, back.collect())) == [(2, first), (4, first)]
