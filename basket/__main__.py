@@ -4,6 +4,8 @@ Commands:
 
 * ``fetch``     - request the feed days ``[start, end)`` and land the answers;
 * ``update``    - both in one call: request the days ``[start, end)`` and load them;
+* ``morning``   - the scheduled run in one call: request and load the day before
+  ``--run-date`` and put its rows into a database table;
 * ``backfill``  - load the feed days ``[start, end)`` into a warehouse folder;
 * ``daily``     - load the day before ``--run-date`` and refresh the dashboard
   results when ``--presets`` is given (the 07:00 job);
@@ -52,6 +54,15 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--paged", action="store_true")
 
+    p = sub.add_parser("morning", help="request, load and export the day before --run-date")
+    p.add_argument("--url", required=True)
+    p.add_argument("--run-date", type=_date, required=True)
+    p.add_argument("--landing", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--database", required=True, help="JDBC address")
+    p.add_argument("--table", required=True, help="database table; the day is replaced in it")
+    p.add_argument("--driver", help="JDBC driver class")
+
     p = sub.add_parser("backfill", help="load the feed days [start, end)")
     p.add_argument("--fetches", required=True, help="fetch log table (Parquet)")
     p.add_argument("--warehouse", required=True)
@@ -104,6 +115,11 @@ def main(argv: list[str] | None = None) -> int:
         land_feed(spark, args.url, args.start, args.end, args.landing, args.paged)
     elif args.command == "update":
         loads.fetch_and_backfill(spark, args.url, args.landing, args.warehouse, args.start, args.end, args.paged)
+    elif args.command == "morning":
+        properties = {"driver": args.driver} if args.driver else {}
+        loads.fetch_load_export_day(
+            spark, args.url, args.landing, args.warehouse, args.run_date, args.database, args.table, properties
+        )
     elif args.command == "backfill":
         loads.backfill_load(
             spark,

@@ -112,3 +112,18 @@ def test_failed_page_costs_no_later_page(spark, monkeypatch):
     reader = feed_source.FeedReader({"url": "feed", "start": "2025-01-01", "end": "2025-01-02", "paged": "true", "attempts": "2"})
     rows = list(reader.read(reader.partitions()[0]))
     assert [(r[2], r[4]) for r in rows] == [(1, 200), (2, 503), (2, 503), (3, 200), (4, 200)]
+
+
+def test_morning_command_exports_the_day(spark):
+    from basket.__main__ import main
+    from basket.sources.jdbc import read_database
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_answers(folder)
+    # An embedded in-memory database private to this test process.
+    database, driver = "jdbc:derby:memory:morning;create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    command = ["morning", "--url", f"file://{folder}", "--run-date", "2025-01-03", "--database", database, "--table", "PURCHASES"]
+    for _ in range(2):  # a second run doubles nothing
+        assert main([*command, "--driver", driver, "--landing", f"{folder}/landing", "--warehouse", f"{folder}/wh"]) == 0
+        exported = read_database(spark, database, "PURCHASES", {"driver": driver})
+        assert {r.source_date: r["count"] for r in exported.groupBy("source_date").count().collect()} == {dt.date(2025, 1, 2): 3}
