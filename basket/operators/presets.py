@@ -141,6 +141,6 @@ def preset_cohort_activity(purchases: DataFrame, presets: DataFrame) -> DataFram
     """Cohort activity lines of every valid cohort_activity preset (one row per line and preset)."""
     days = preset_days(valid_presets(presets, "cohort_activity"))
     purchases = _within(purchases, days)
-    lines = purchases.select("client_id", purchase_date().alias("purchase_date"))
-    rows = _in_presets(lines, days).withColumn("purchase_datetime", F.col("purchase_date").cast("timestamp_ntz"))
-    return cohorts.activity_from_rows(rows, ["preset_id"])
+    # The time of day stays: it spreads the lines that a busy client has on one day.
+    lines = purchases.select("client_id", "purchase_datetime", purchase_date().alias("purchase_date"))
+    return cohorts.activity_from_rows(_in_presets(lines, days), ["preset_id"])
