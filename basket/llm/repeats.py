@@ -82,12 +82,15 @@ def stretches(kind: Windows, codes: np.ndarray, offsets: np.ndarray) -> tuple[np
 
 
 def _settle(kind: Windows, anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the stretches by anchor and content, and which of them (in that order) occur earlier as a whole."""
+    """Order of the stretches by anchor and content, and which of them (in that order) occur earlier as a whole.
+
+    The same place of the same document, met again in a repeated row, is not earlier.
+    """
     order = np.lexsort((start, doc, content, anchor))
-    anchor, content, doc = anchor[order], content[order], doc[order]
+    anchor, content, doc, start = anchor[order], content[order], doc[order], start[order]
     new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])])[: len(order)]
     first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
-    return order, ~new & (True if kind.within else doc != doc[first])
+    return order, ~new & ((doc != doc[first]) | (kind.within & (start != start[first])))
 
 
 def find_repeats(docs: DataFrame, kind: Windows) -> DataFrame:

@@ -46,6 +46,13 @@ def test_repeated_strings_go(docs, none, rows):
     assert substrings.remove_repeated_strings(none).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark, rows):
+    text = next(t for _, t, *_ in rows if len(t or "") > 300)
+    for slices in (1, 2):  # the repeated rows in one batch, and in two
+        twice = spark.createDataFrame(spark.sparkContext.parallelize([(1, text), (1, text)], slices), "doc_id long, text string")
+        assert [bytes(r.kept).decode() for r in substrings.remove_repeated_strings(twice).collect()] == [text, text]
+
+
 def test_repeated_passages_go(docs, none, rows):
     texts = {d: WORDS.findall(t or "") for d, t, *_ in rows}
     expected = without_repeats(texts, 50, lambda first, place: first[0] < place[0])
