@@ -5,7 +5,9 @@ short runs (winnowing). Equal windows choose equal anchors, so only windows
 with the same anchor have to meet. Neighbouring windows mostly share their
 anchor and travel as one stretch. Stretches that are equal as a whole are settled
 by their hash; where stretches with one anchor differ, their text is fetched and
-a matcher finds the windows that are equal none the less.
+a matcher finds the windows that are equal none the less. An anchor that stands
+in a great many differing stretches, such as a common line, would gather them all
+in one task: its windows travel one by one instead, and only equal ones meet.
 """
 
 from __future__ import annotations
@@ -19,12 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basket.llm.joining import join_shuffled, whole_groups, written
-from basket.llm.rolling import byte_codes, groups_of_texts, range_hashes, run_hashes, text_buffers, window_minima, words
+from basket.llm.rolling import byte_codes, groups_of_texts, mix, range_hashes, run_hashes, text_buffers, window_minima, words
 from basket.session import shared_dir
 
 _STRETCH = "anchor long, content long, doc_id long, start long, windows long"
 _FOUND = "doc_id long, start long, windows long, anchor long"
 
+#: Windows of an anchor with more differing stretches than this travel one by one.
+MOST_DIFFERING = 5000
+#: One document in so many is looked at to find these anchors; the results don't depend on it.
+SAMPLED = 32
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -81,6 +88,41 @@ def stretches(kind: Windows, codes: np.ndarray, offsets: np.ndarray) -> tuple[np
     return text, starts - offsets[text], counts, short[anchor[starts]], content
 
 
+def _part_windows(kind: Windows, codes: np.ndarray, offsets: np.ndarray, found: tuple[np.ndarray, ...], crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The result of stretches() with those of crowded anchors cut into single windows, whose own hash is their anchor."""
+    text, start, counts, anchor, content = found
+    single = np.isin(anchor, crowded)
+    if not single.any():
+        return found
+    times = np.where(single, counts, 1)
+    text, start, counts, anchor, content, single = (np.repeat(c, times) for c in (text, start, counts, anchor, content, single))
+    start = start + np.arange(len(start)) - np.repeat(np.cumsum(times) - times, times)
+    places = (offsets[text] + start)[single]
+    counts[single] = 1
+    anchor[single] = content[single] = range_hashes(codes, places, places + kind.length)
+    return text, start, counts, anchor, content
+
+
+def _crowded_anchors(docs: DataFrame, kind: Windows) -> np.ndarray:
+    """Anchors with more than about MOST_DIFFERING differing stretches, estimated from a sample of the documents."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column(0))
+            for a, b in groups_of_texts(offsets):
+                codes, starts = kind.units(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                if len(codes) >= kind.length:
+                    *_, anchor, content = stretches(kind, codes, starts)
+                    pairs = np.unique(np.stack([anchor, content]), axis=1).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["anchor", "content"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counted = sample.mapInArrow(cut, "anchor long, content long").distinct().groupBy("anchor").count()
+    # Every anchor found stands for thousands of stretches, so they are few.
+    found = counted.where(F.col("count") > MOST_DIFFERING / SAMPLED).select("anchor").collect()
+    return np.array([r.anchor for r in found], np.int64).view(np.uint64)
+
+
 def _settle(kind: Windows, anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the stretches by anchor and content, and which of them (in that order) occur earlier as a whole.
 
@@ -102,6 +144,7 @@ def find_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    crowded = _crowded_anchors(docs, kind)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,12 +153,12 @@ def find_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
             for a, b in groups_of_texts(offsets):
                 codes, starts = kind.units(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 if len(codes) >= kind.length:
-                    text, start, counts, anchor, content = stretches(kind, codes, starts)
+                    text, start, counts, anchor, content = _part_windows(kind, codes, starts, stretches(kind, codes, starts), crowded)
                     parts.append((anchor.view(np.int64), content.view(np.int64), ids[a + text], start, counts))
             if not parts:
                 continue
             anchor, content, doc, start, counts = map(np.concatenate, zip(*parts, strict=True))
-            # Repeats within the batch are settled here; content 0 marks them, and they go where their text leads.
+            # Repeats within the batch are settled here; content 0 marks them. They have no one to meet and are dealt out by document.
             order, repeated = _settle(kind, anchor, content, doc, start)
             settled = np.zeros(len(order), bool)
             settled[order] = repeated
@@ -123,7 +166,7 @@ def find_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
             total = np.concatenate([[0], np.cumsum(counts)])
             rest = ~settled
             columns = (
-                np.concatenate([anchor[rest], content[begins]]),
+                np.concatenate([anchor[rest], mix(doc[begins].view(np.uint64)).view(np.int64)]),
                 np.concatenate([content[rest], np.zeros(len(begins), np.int64)]),
                 np.concatenate([doc[rest], doc[begins]]),
                 np.concatenate([start[rest], start[begins]]),

@@ -1,6 +1,7 @@
 """Document operators against plain versions that compare everything with everything."""
 
 import os
+import random
 import tempfile
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basket.llm import decontamination, licenses, mixing, near_duplicates, passages, sharding, substrings, suffixes, token_files
+from basket.llm import decontamination, licenses, mixing, near_duplicates, passages, repeats, sharding, substrings, suffixes, token_files
 from tests.llm.made_up import DOCUMENTS, ITEM, WORDS, documents
 
 
@@ -61,6 +62,33 @@ def test_repeated_passages_go(docs, none, rows):
     assert passages.remove_repeated_passages(none).count() == 0
 
 
+def test_a_common_line_does_not_gather_all_texts(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def say(n):
+        return " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+
+    line, ending = say(30), say(40)
+    texts = {i: f"{say(60)} {line} {ending if i % 3 == 0 else say(40)}" for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "MOST_DIFFERING", 50)
+
+    def few(match):
+        def checked(*stretches):
+            assert len(stretches[-1]) <= 100, "one task got the surroundings of the line from all texts"
+            return match(*stretches)
+
+        return checked
+
+    monkeypatch.setattr(substrings, "repeated_strings", few(substrings.repeated_strings))
+    monkeypatch.setattr(passages, "extended_matches", few(passages.extended_matches))
+    expected = without_repeats({d: t.encode() for d, t in texts.items()}, 100, lambda first, place: first < place)
+    assert {r.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(docs).collect()} == {d: bytes(kept) for d, kept in expected.items()}
+    expected = without_repeats({d: t.split() for d, t in texts.items()}, 25, lambda first, place: first[0] < place[0])
+    assert {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, 25).collect()} == {d: " ".join(kept) for d, kept in expected.items()}
+
+
 def test_suffix_array_orders_all_suffixes():
     draw = np.random.default_rng(1)
     for size in range(1, 60):
