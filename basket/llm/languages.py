@@ -4,7 +4,8 @@ Four pieces of evidence are fused by Bayes' rule: how likely the text's byte
 trigrams are in each language, the language that the markup declares, and
 priors of the host, which are smoothed towards those of its address suffix and
 these towards the whole corpus. How far a declaration or a host can be trusted
-is not given but counted, over all rows, from what their texts say.
+is not given but counted, over all rows, from what their texts say. That a text
+is in none of the languages is one more alternative, judged like the others.
 """
 
 from __future__ import annotations
@@ -39,21 +40,34 @@ def _grams(text: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TextModel:
-    """Log-likelihood of every trigram number (rows) in every language (columns)."""
+    """Log-likelihood of every trigram number (rows) in every language and, last, in text of no known language (columns)."""
 
     languages: list[str]
     table: np.ndarray
 
     def evidence(self, text: np.ndarray) -> tuple[int, np.ndarray]:
-        """(number of trigrams, weighed log-likelihood of the text in each language)."""
+        """(number of trigrams, weighed log-likelihood of the text in each column)."""
         grams = _grams(text) if len(text) > 2 else np.empty(0, np.uint32)
         if not len(grams):
-            return 0, np.zeros(len(self.languages))
+            return 0, np.zeros(self.table.shape[1])
         counts = np.bincount(grams, minlength=1 << GRAM_BITS) if len(grams) > 20_000 else None
         total = counts @ self.table if counts is not None else self.table[grams].sum(axis=0, dtype=np.float64)
         return len(grams), total / len(grams) * min(len(grams), MOST_GRAMS)
 
 
+def _unknown_text(table: np.ndarray) -> np.ndarray:
+    """Probability of every trigram number in text of no known language, from the smoothed counts of the known ones.
+
+    Such text favours no trigram: it draws from those that the languages use, each
+    alike, or from all there are. The former weighs half of what the language with
+    the least training text gives to its own trigrams, so that little training
+    text doesn't make known languages look unknown.
+    """
+    used = (table > 0.5).any(axis=1)
+    weight = 0.5 * (1 - 0.5 * len(table) / table.sum(axis=0).min())
+    return weight * used / max(1, used.sum()) + (1 - weight) / len(table)
+
+
 def train_text_model(labelled: DataFrame, most_rows: int = 20_000) -> TextModel:
     """Count trigrams by language over about `most_rows` rows of a table with columns text and lang.
 
@@ -82,19 +96,23 @@ def train_text_model(labelled: DataFrame, most_rows: int = 20_000) -> TextModel:
     for k, lang in enumerate(languages):
         own = counted[counted["lang"] == lang]
         table[own["gram"], k] += own["n"]
-    return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+    if languages:
+        table = np.column_stack([table / table.sum(axis=0), _unknown_text(table)])
+    return TextModel(languages, np.log(table).astype(np.float32))
 
 
 def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
     """Language of every row of a table (id, text, declared, suffix, host): id, language, confidence, n_grams.
 
-    `confidence` is the posterior probability of the language. Nulls and blank
+    `confidence` is the posterior probability of the language. The language is null
+    where none of the model's is likeliest. Nulls and blank
     declarations are evidence of their own: missing values are counted like any
     other. A text without letters has n_grams 0 and is judged by the rest.
     Repeated rows are judged alike. With a model of no languages the language is null.
     """
     shared_dir(rows.sparkSession)
-    languages = range(len(model.languages))
+    names = [*model.languages, None]
+    languages = range(len(names))
     if not model.languages:
         return rows.selectExpr("id", "CAST(NULL AS string) AS language", "0D AS confidence", "0L AS n_grams")
     shared = rows.sparkSession.sparkContext.broadcast(model)
@@ -121,7 +139,7 @@ def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
         return scored.groupBy(*keys).agg(F.count("*").alias("rows"), *[F.sum(f"p{k}").alias(f"sum{k}") for k in languages])
 
     totals = sums().first()
-    everywhere = [((totals[f"sum{k}"] or 0.0) + 1) / (totals["rows"] + len(model.languages)) for k in languages]
+    everywhere = [((totals[f"sum{k}"] or 0.0) + 1) / (totals["rows"] + len(names)) for k in languages]
 
     def smoothed(k: int, above) -> F.Column:
         return (F.col(f"sum{k}") + PRIOR_ROWS * above) / (F.col("rows") + PRIOR_ROWS)
@@ -139,7 +157,7 @@ def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
     fused = join_results(join_results(scored, hosts, ["suffix", "host"]), spoken, ["declared"])
     joint = [F.col(f"p{k}") * F.col(f"host{k}") * F.col(f"declared{k}") + 1e-300 for k in languages]
     fused = fused.select("id", "n_grams", *[j.alias(f"joint{k}") for k, j in enumerate(joint)])
-    ranked = [F.struct(F.col(f"joint{k}").alias("joint"), F.lit(lang).alias("language")) for k, lang in enumerate(model.languages)]
+    ranked = [F.struct(F.col(f"joint{k}").alias("joint"), F.lit(lang).cast("string").alias("language")) for k, lang in enumerate(names)]
     best = F.array_max(F.array(*ranked))
     return fused.withColumn("best", best).select(
         "id", F.col("best.language").alias("language"), (F.col("best.joint") / sum(F.col(f"joint{k}") for k in languages)).alias("confidence"), "n_grams"

@@ -45,6 +45,19 @@ def test_languages_of_held_out_texts(spark):
     assert by_id[98].language == "fr" and by_id[98].n_grams == 0 and by_id[99].confidence < 0.9
 
 
+def test_texts_in_no_known_language(spark):
+    draw = random.Random(6)
+    syllables = {"en": ["the", "ing", "th", "er", "wh"], "de": ["sch", "ung", "ei", "der", "ß"]}
+    # Made up for the test: invented words, a sentence in an alphabet without training text, and random characters.
+    known = [(i, " ".join("".join(draw.choices(syllables[x], k=3)) for _ in range(40)), x) for i, x in enumerate(["en", "de"] * 30)]
+    odd = ["Все люди рождаются свободными и равными в своём достоинстве и правах", *("".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEF0123456789+/", k=n)) for n in (40, 1000))]
+    docs = spark.createDataFrame([*known, *[(100 + i, text, None) for i, text in enumerate(odd)]], "doc_id long, text string, lang string").selectExpr("*", "'a' AS source")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {i for i, *_ in known}
+    pages = docs.selectExpr("doc_id AS page_id", "'https://example.org/' AS url", "concat('<html lang=en><p>', text) AS html")
+    found = languages.identify_languages(languages.page_evidence(pages), languages.train_text_model(docs)).collect()
+    assert {r.id: r.language for r in found} == {i: x for i, _, x in known} | {100 + i: None for i in range(len(odd))}
+
+
 def test_pipeline(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = documents()
