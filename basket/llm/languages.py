@@ -69,13 +69,16 @@ def _unknown_text(table: np.ndarray) -> np.ndarray:
 
 
 def train_text_model(labelled: DataFrame, most_rows: int = 20_000) -> TextModel:
-    """Count trigrams by language over about `most_rows` rows of a table with columns text and lang.
+    """Count trigrams by language over about `most_rows` rows of each language in a table with columns text and lang.
 
-    The rows are a pseudo-random sample by content; a smaller table is used whole.
+    The rows are a pseudo-random sample by content. A language with fewer rows is
+    used whole, and every language has one text at least.
     """
     labelled = labelled.where("text IS NOT NULL AND trim(lang) != ''").select(F.lower(F.trim("lang")).alias("lang"), "text")
-    share = min(1.0, most_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    share = F.least(F.lit(1.0), most_rows / F.count("*"))
+    bounds = labelled.groupBy("lang").agg(F.greatest(F.min(place), (share * float(1 << 63)).cast("long")).alias("bound"))
+    sample = labelled.join(F.broadcast(bounds), "lang").where(place <= F.col("bound")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -45,6 +45,13 @@ def test_languages_of_held_out_texts(spark):
     assert by_id[98].language == "fr" and by_id[98].n_grams == 0 and by_id[99].confidence < 0.9
 
 
+def test_rare_languages_stay_in_the_model(spark):
+    rare = [f"x{i}" for i in range(8)]
+    docs = spark.range(5000).selectExpr("concat('common text ', id) AS text", "'en' AS lang")
+    docs = docs.union(spark.createDataFrame([(f"rare text {x}", x) for x in rare], "text string, lang string"))
+    assert languages.train_text_model(docs, most_rows=50).languages == ["en", *rare]
+
+
 def test_texts_in_no_known_language(spark):
     draw = random.Random(6)
     syllables = {"en": ["the", "ing", "th", "er", "wh"], "de": ["sch", "ung", "ei", "der", "ß"]}
