@@ -45,12 +45,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies, and one row of repeated rows."""
-    groups = written(group_near_duplicates(docs), "near-duplicates")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = join_results(docs, copies, ["doc_id"], "left_anti")
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+    keyed = _keyed(docs)
+    groups = written(group_near_duplicates(keyed.select(F.col(_KEY).alias("doc_id"), "text")), "near-duplicates")
+    components = groups.select(F.col("doc_id").alias(_KEY), "component_id").distinct()
+    # Only groups of several documents matter; a missing doc_id comes after all others.
+    shared = written(components.groupBy("component_id").count().where("count > 1").select("component_id"), "shared-groups")
+    members = written(join_results(components, shared, ["component_id"]), "group-members")
+    named = join_results(keyed.select(_KEY, "doc_id"), members, [_KEY])
+    named = named.select("component_id", _KEY, F.struct(F.col("doc_id").isNull(), "doc_id", _KEY).alias("rank"))
+    first = written(named.groupBy("component_id").agg(F.min("rank")[_KEY].alias(_KEY)), "kept-copies")
+    copies = written(join_results(members, first.select(_KEY), [_KEY], "left_anti").select(_KEY), "near-copies")
+    kept = join_results(keyed, copies, [_KEY], "left_anti")
+    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([_KEY])
+    return kept.drop(_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

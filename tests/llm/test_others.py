@@ -65,6 +65,16 @@ def test_texts_in_no_known_language(spark):
     assert {r.id: r.language for r in found} == {i: x for i, _, x in known} | {100 + i: None for i in range(len(odd))}
 
 
+def test_near_copies_are_told_apart_without_unique_ids(spark):
+    draw = random.Random(7)
+    copied, clean, nameless, other = (" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(200)) for _ in range(4))
+    rows = [(1, copied), (2, f"{copied} end"), (2, clean), (None, nameless), (None, f"{nameless} end"), (None, f"{other} end"), (9, other), (9, other)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    named = [tuple(r) for r in kept if r.doc_id is not None]
+    assert sorted(named) == [(1, copied), (2, clean), (9, other)]
+    assert [r.text.removesuffix(" end") for r in kept if r.doc_id is None] == [nameless]
+
+
 def test_pipeline(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = documents()
