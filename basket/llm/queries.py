@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basket.llm import decontamination, languages, licenses, mixing, near_duplicates, passages, sharding, substrings, token_files, vector_search
+from basket.llm import decontamination, filter_audit, languages, licenses, mixing, near_duplicates, passages, sharding, substrings, token_files, vector_search
 from basket.session import job_dir
 
 SHARD_BYTES = 64 * 2**20
@@ -101,3 +101,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses if passages of 50 words and more stay only in the first document that has them."""
     cleaned = passages.remove_repeated_passages(_table(spark, tables, "documents"), length=50)
     return cleaned.select("doc_id", "n_words", _removed("passages"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each quality filter removes per language, at every step of every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
