@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basket.llm import collocations, decontamination, filter_audit, languages, licenses, mixing, near_duplicates, passages, sharding, substrings, token_files, vector_search
+from basket.llm import collocations, decontamination, filter_audit, languages, licenses, mixing, near_duplicates, pages, passages, sharding, substrings, token_files, vector_search
 from basket.session import job_dir
 
 SHARD_BYTES = 64 * 2**20
@@ -111,3 +111,8 @@ def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 phrases of each language that stand together most unlike chance."""
     return collocations.find_collocations(_table(spark, tables, "documents"), least=100, absorbed_percent=100, most=2000)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page, without the template of its host."""
+    return pages.extract_main_text(_table(spark, tables, "pages"))
