@@ -6,6 +6,7 @@ Commands:
 * ``update``    - both in one call: request the days ``[start, end)`` and load them;
 * ``morning``   - the scheduled run in one call: request and load the day before
   ``--run-date`` and put its rows into a database table;
+* ``export``    - the same for the days ``[start, end)``, as for the first load of all history;
 * ``backfill``  - load the feed days ``[start, end)`` into a warehouse folder;
 * ``daily``     - load the day before ``--run-date`` and refresh the dashboard
   results when ``--presets`` is given (the 07:00 job);
@@ -31,6 +32,10 @@ from basket.session import build_session
 from basket.sources.tables import read_fetches, read_presets, read_purchases
 
 
+#: Environment variable with the database password, so that it shows in no process list.
+PASSWORD = "BASKET_DATABASE_PASSWORD"
+
+
 def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
@@ -54,14 +59,18 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--paged", action="store_true")
 
-    p = sub.add_parser("morning", help="request, load and export the day before --run-date")
-    p.add_argument("--url", required=True)
-    p.add_argument("--run-date", type=_date, required=True)
-    p.add_argument("--landing", required=True)
-    p.add_argument("--warehouse", required=True)
-    p.add_argument("--database", required=True, help="JDBC address")
-    p.add_argument("--table", required=True, help="database table; the day is replaced in it")
-    p.add_argument("--driver", help="JDBC driver class")
+    for name, days in (("morning", "the day before --run-date"), ("export", "the days [start, end)")):
+        p = sub.add_parser(name, help=f"request, load and export {days}")
+        p.add_argument("--url", required=True)
+        for option in ("--run-date",) if name == "morning" else ("--start", "--end"):
+            p.add_argument(option, type=_date, required=True)
+        p.add_argument("--landing", required=True)
+        p.add_argument("--warehouse", required=True)
+        p.add_argument("--database", required=True, help="JDBC address")
+        p.add_argument("--table", required=True, help="database table; the days are replaced in it")
+        p.add_argument("--driver", help="JDBC driver class")
+        p.add_argument("--user", help=f"database user; the password is read from {PASSWORD}")
+        p.add_argument("--paged", action="store_true")
 
     p = sub.add_parser("backfill", help="load the feed days [start, end)")
     p.add_argument("--fetches", required=True, help="fetch log table (Parquet)")
@@ -115,10 +124,14 @@ def main(argv: list[str] | None = None) -> int:
         land_feed(spark, args.url, args.start, args.end, args.landing, args.paged)
     elif args.command == "update":
         loads.fetch_and_backfill(spark, args.url, args.landing, args.warehouse, args.start, args.end, args.paged)
-    elif args.command == "morning":
+    elif args.command in ("morning", "export"):
         properties = {"driver": args.driver} if args.driver else {}
-        loads.fetch_load_export_day(
-            spark, args.url, args.landing, args.warehouse, args.run_date, args.database, args.table, properties
+        if args.user:
+            properties |= {"user": args.user, "password": os.environ.get(PASSWORD, "")}
+        end = args.run_date if args.command == "morning" else args.end
+        start = end - dt.timedelta(days=1) if args.command == "morning" else args.start
+        loads.backfill_to_database(
+            spark, args.url, args.landing, args.warehouse, start, end, args.database, args.table, properties, args.paged
         )
     elif args.command == "backfill":
         loads.backfill_load(

@@ -35,7 +35,7 @@ from basket.operators.history import unified_purchases as unify
 from basket.schema import FACT_SCHEMA, RAW_FIELDS
 from basket.session import shared_dir
 from basket.sources.feed_source import land_feed
-from basket.sources.jdbc import replace_exported_day
+from basket.sources.jdbc import check_login, replace_exported_days
 from basket.sources.tables import read_fetches
 from basket.sources.warehouse import replace_days
 
@@ -186,7 +186,7 @@ def fetch_and_backfill(
     warehouse: str,
     start: DateLike,
     end: DateLike,
-    paged: bool = True,
+    paged: bool = False,
     feed_options: Mapping[str, str] | None = None,
     days_per_batch: int = 31,
 ) -> DataFrame:
@@ -194,33 +194,57 @@ def fetch_and_backfill(
 
     The answers join the fetch log at ``landing``, and each page is loaded from
     the latest usable answer of all runs, so a failed request costs nothing
-    that an earlier run had fetched.
+    that an earlier run had fetched.  ``paged`` is for feeds that split a day.
     """
     land_feed(spark, url, as_date(start), as_date(end), landing, paged, feed_options)
     return backfill_load(spark, read_fetches(spark, landing), warehouse, start, end, days_per_batch=days_per_batch)
 
 
-def fetch_load_export_day(
+def backfill_to_database(
     spark: SparkSession,
     url: str,
     landing: str,
     warehouse: str,
-    run_date: DateLike,
+    start: DateLike,
+    end: DateLike,
     database: str,
     table: str,
     properties: Mapping[str, str] | None = None,
+    paged: bool = False,
     feed_options: Mapping[str, str] | None = None,
+    days_per_batch: int = 31,
 ) -> DataFrame:
-    """The morning run: request the day before ``run_date``, load it, and put its rows into a database table.
+    """Request the days ``[start, end)``, load them, and put their rows into a database table.
 
-    The day is replaced in the fact table and in the database, so a repeated
-    run doubles nothing. Returns the day's fact rows.
+    ``properties`` hold the login (``user``, ``password``) and the ``driver``; a
+    refused login stops the job before it requests or changes anything.  The
+    days are replaced in the fact table and, a batch at a time, in the
+    database, so a run that is repeated or was stopped doubles and loses
+    nothing; days without accepted rows end empty.  Returns the days' fact rows.
     """
+    check_login(spark, database, properties)
+    loaded = fetch_and_backfill(spark, url, landing, warehouse, start, end, paged, feed_options, days_per_batch)
+    for lo, hi in _batches(as_date(start), as_date(end), days_per_batch):
+        replace_exported_days(feed.in_days(loaded, lo, hi), database, table, lo, hi, properties)
+    return loaded
+
+
+def fetch_load_export_day(
+    spark: SparkSession,
+    url: str,
+    landing: str,
+    warehouse: str,
+    run_date: DateLike,
+    database: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    paged: bool = False,
+    feed_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The morning run: :func:`backfill_to_database` for the day before ``run_date``."""
     end = as_date(run_date)
     day = end - dt.timedelta(days=1)
-    loaded = fetch_and_backfill(spark, url, landing, warehouse, day, end, feed_options=feed_options)
-    replace_exported_day(loaded, database, table, day, properties)
-    return loaded
+    return backfill_to_database(spark, url, landing, warehouse, day, end, database, table, properties, paged, feed_options)
 
 
 def daily_load(

@@ -5,7 +5,9 @@ import json
 import os
 import tempfile
 
+from basket.operators import feed
 from basket.plans import loads
+from basket.schema import FETCH_SCHEMA
 from basket.sources.feed_source import land_feed, register
 
 # Made-up feed answers for three days: one normal day, one paged day, one day with no answer.
@@ -114,6 +116,32 @@ def test_failed_page_costs_no_later_page(spark, monkeypatch):
     assert [(r[2], r[4]) for r in rows] == [(1, 200), (2, 503), (2, 503), (3, 200), (4, 200)]
 
 
+def test_feed_without_pages_ends(spark, monkeypatch):
+    """A feed that ignores the page number answers every page alike; its records count once."""
+    from basket.sources import feed_source
+
+    monkeypatch.setattr(feed_source, "_request", lambda *_: (200, json.dumps([ANSWER] * 3)))
+    reader = feed_source.FeedReader({"url": "feed", "start": "2025-01-01", "end": "2025-01-03", "paged": "true"})
+    rows = [row for partition in reader.partitions() for row in reader.read(partition)]
+    assert [(r[1].day, r[2]) for r in rows] == [(1, 1), (1, 1), (2, 1), (2, 1)]
+    loaded = loads.backfill_load(spark, spark.createDataFrame(rows, FETCH_SCHEMA), tempfile.mkdtemp(prefix="run-", dir="/tmp"), "2025-01-01", "2025-01-03")
+    assert loaded.count() == 6
+
+
+def test_dead_pages_cost_no_other_day(spark, monkeypatch):
+    """A day whose pages all fail ends there; it stays listed as missing, and the next day loads."""
+    from basket.sources import feed_source
+
+    answers = {("2025-01-02", 1): (200, json.dumps([ANSWER])), ("2025-01-02", 2): (200, "[]")}
+    monkeypatch.setattr(feed_source, "_request", lambda url, day, page, *_: answers.get((day, page), (503, "<html>")))
+    options = {"url": "feed", "start": "2025-01-01", "end": "2025-01-03", "paged": "true", "days_per_task": "2"}
+    reader = feed_source.FeedReader(options | {"attempts": "2", "most_failed_pages": "3"})
+    rows = list(reader.read(reader.partitions()[0]))
+    assert [(r[1].day, r[2], r[4]) for r in rows] == [(1, page, 503) for page in (1, 1, 2, 2, 3, 3)] + [(2, 1, 200), (2, 2, 200)]
+    missing = feed.missing_feed_days(spark.createDataFrame(rows, FETCH_SCHEMA), dt.date(2025, 1, 1), dt.date(2025, 1, 3))
+    assert {r.source_date for r in missing.collect()} == {dt.date(2025, 1, 1)}
+
+
 def test_morning_command_exports_the_day(spark):
     from basket.__main__ import main
     from basket.sources.jdbc import read_database
@@ -122,7 +150,7 @@ def test_morning_command_exports_the_day(spark):
     write_answers(folder)
     # An embedded in-memory database private to this test process.
     database, driver = "jdbc:derby:memory:morning;create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-    command = ["morning", "--url", f"file://{folder}", "--run-date", "2025-01-03", "--database", database, "--table", "PURCHASES"]
+    command = ["morning", "--url", f"file://{folder}", "--run-date", "2025-01-03", "--database", database, "--table", "PURCHASES", "--paged"]
     for _ in range(2):  # a second run doubles nothing
         assert main([*command, "--driver", driver, "--landing", f"{folder}/landing", "--warehouse", f"{folder}/wh"]) == 0
         exported = read_database(spark, database, "PURCHASES", {"driver": driver})

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from basket.schema import FACT_COLUMNS
@@ -56,7 +57,7 @@ def test_exported_day_is_replaced_and_others_stay(spark):
 
     def put(day, ids):
         rows = spark.createDataFrame([(i, day) for i in ids], "id long, source_date date")
-        jdbc.replace_exported_day(rows, url, "PURCHASES", day, props)
+        jdbc.replace_exported_days(rows, url, "PURCHASES", day, day + dt.timedelta(days=1), props)
 
     put(first, [1, 2])
     put(second, [3])
@@ -65,3 +66,55 @@ def test_exported_day_is_replaced_and_others_stay(spark):
     back = jdbc.read_database(spark, url, "PURCHASES", props, split_by=("id", 1, 3), connections=2)
     assert back.rdd.getNumPartitions() == 2
     assert sorted(map(tuple, back.collect())) == [(2, first), (4, first)]
+
+
+def exported(spark, url, props):
+    return sorted(r.id for r in jdbc.read_database(spark, url, "PURCHASES", props).collect())
+
+
+def test_repeated_tasks_double_nothing(spark, monkeypatch):
+    """A task that is run again after it committed: its rows arrive in the staging table twice, in the table once."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.range(1000).repartition(5, "id")
+    append = jdbc._append
+
+    def append_twice(df, url, table, *args, **named):
+        append(df, url, table, *args, **named)
+        if table.endswith("_staging"):
+            append(df, url, table, *args, **named)
+
+    monkeypatch.setattr(jdbc, "_append", append_twice)
+    jdbc.replace_rows(rows, url, "PURCHASES", "{id} >= 0", props)
+    assert exported(spark, url, props) == list(range(1000))
+    assert jdbc.read_database(spark, url, "PURCHASES_staging", props).count() == 0
+
+
+def test_export_that_stops_changes_nothing(spark, monkeypatch):
+    """A stop while tasks write leaves the table as it was; the next export clears what was staged."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.replace_rows(spark.range(3), url, "PURCHASES", None, props)
+    append = jdbc._append
+    with monkeypatch.context() as patch:
+        # Only half of the rows get there.
+        patch.setattr(jdbc, "_append", lambda df, *args, **named: append(df.where("id % 2 = 0"), *args, **named))
+        with pytest.raises(RuntimeError, match="unchanged"):
+            jdbc.replace_rows(spark.range(10), url, "PURCHASES", "{id} >= 0", props)
+    assert exported(spark, url, props) == [0, 1, 2]
+    jdbc.replace_rows(spark.range(2, 10), url, "PURCHASES", "{id} >= 2", props)
+    assert exported(spark, url, props) == list(range(10))
+
+
+def test_refused_login_is_an_error(spark):
+    """Derby asks for a password once a database has a user of its own and was started anew."""
+    name, driver = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]}", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    owner = driver | {"user": "owner", "password": "made-up"}
+    with jdbc.Connection(spark, f"{name};create=true", owner) as database:
+        database.execute("CALL SYSCS_UTIL.SYSCS_CREATE_USER('owner', 'made-up')")
+    with pytest.raises(Exception, match="shutdown"):
+        jdbc.check_login(spark, f"{name};shutdown=true", owner)
+    jdbc.replace_rows(spark.range(3), name, "PURCHASES", None, owner)
+    assert exported(spark, name, owner) == [0, 1, 2]
+    with pytest.raises(Exception, match="[Aa]uthentication"):
+        jdbc.check_login(spark, name, owner | {"password": "wrong"})
