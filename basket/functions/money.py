@@ -33,6 +33,12 @@ def ratio_money(numerator: Column, denominator: Column) -> Column:
     return F.round(numerator / denominator, 2).cast(MONEY_SUM)
 
 
+def divide_exactly(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two whole numbers (the second positive), rounded to a whole one, halves away from zero."""
+    size = F.call_function("div", F.lit(2) * F.abs(numerator) + denominator, F.lit(2) * denominator)
+    return F.signum(numerator).cast("int") * size
+
+
 def abc_class(cumulative: Column, total: Column) -> Column:
     """A if ``cumulative <= 0.8 * total``, B if ``<= 0.95 * total``, else C.
 

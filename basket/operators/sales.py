@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basket.functions.dates import DateLike, as_date, in_period, normalise_scale, period_start, purchase_date
-from basket.functions.money import ratio_money
+from basket.functions.money import cents, divide_exactly, ratio_money
 from basket.schema import MONEY_SUM, SCALES
 
 
@@ -64,3 +64,35 @@ def sales_dynamics(purchases: DataFrame, start: DateLike, end: DateLike, scales:
         ratio_money(F.col("revenue"), F.nullif(F.col("orders"), F.lit(0))).alias("avg_order"),
         (F.col("revenue").cast("double") / F.nullif(before, F.lit(0.0)) - 1).alias("revenue_change"),
     )
+
+
+def revenue_bridge(purchases: DataFrame, before: tuple[DateLike, DateLike], after: tuple[DateLike, DateLike]) -> DataFrame:
+    """Why each product's revenue changed from one period to another (both ends of each inclusive).
+
+    For products sold in both: volume_effect is what the change in units is
+    worth at the earlier revenue a unit, price_effect what the change of the
+    list price costs or earns on the later units, and discount_effect the rest.
+    For products sold in one of them all of it is assortment_effect. The two
+    quotients are rounded to cents, halves away from zero, so the four effects
+    add up exactly. Columns: product_id, revenue_before, revenue_after,
+    volume_effect, price_effect, discount_effect, assortment_effect.
+    """
+    periods = {"before": in_period(*before), "after": in_period(*after)}
+    measures = {"units": F.col("quantity"), "list": cents(F.col("price_per_item")) * F.col("quantity"), "revenue": cents(F.col("total_price"))}
+    sums = purchases.where(periods["before"] | periods["after"]).groupBy("product_id").agg(
+        *[F.sum(F.when(inside, value).otherwise(0)).cast("decimal(38,0)").alias(f"{name}_{when}") for when, inside in periods.items() for name, value in measures.items()]
+    )
+    sold_in_both = (F.col("units_before") > 0) & (F.col("units_after") > 0)
+    volume = divide_exactly((F.col("units_after") - F.col("units_before")) * F.col("revenue_before"), F.col("units_before"))
+    price = divide_exactly(F.col("list_after") * F.col("units_before") - F.col("units_after") * F.col("list_before"), F.col("units_before"))
+    change = F.col("revenue_after") - F.col("revenue_before")
+    effects = sums.select("*", F.when(sold_in_both, volume).otherwise(0).alias("volume"), F.when(sold_in_both, price).otherwise(0).alias("price"))
+    amounts = {
+        "revenue_before": F.col("revenue_before"),
+        "revenue_after": F.col("revenue_after"),
+        "volume_effect": F.col("volume"),
+        "price_effect": F.col("price"),
+        "discount_effect": F.when(sold_in_both, change - F.col("volume") - F.col("price")).otherwise(0),
+        "assortment_effect": F.when(sold_in_both, 0).otherwise(change),
+    }
+    return effects.select("product_id", *[(value.cast("decimal(20,0)") / 100).cast(MONEY_SUM).alias(name) for name, value in amounts.items()])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basket.functions.dates import in_period
 from basket.operators import assortment, clients, cohorts, feed, history, products, returning, sales
 from basket.operators import presets as preset_ops
-from basket.operators import transitions
+from basket.operators import transitions, turnover
 from basket.plans import dashboard, loads
 from basket.schema import FACT_COLUMNS
 from basket.session import job_dir, shared_dir
@@ -437,6 +437,17 @@ def sales_dynamics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_dynamics(purchases(spark, tables_dir), REPORT_START, REPORT_END)
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, what the change in revenue from 2023 to 2024 is due to."""
+    years = [(dt.date(year, 1, 1), dt.date(year, 12, 31)) for year in (REPORT_START.year, REPORT_END.year)]
+    return sales.revenue_bridge(purchases(spark, tables_dir), *years)
+
+
+def client_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, staying, returning and lost clients for every day of the standard period, over 7, 30 and 90 days."""
+    return turnover.client_turnover(purchases(spark, tables_dir), REPORT_START, REPORT_END)
+
+
 def segment_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the clients of each RFM cell buy of each ABC/XYZ class (standard period)."""
     return assortment.segment_assortment(purchases(spark, tables_dir), REPORT_START, REPORT_END)
