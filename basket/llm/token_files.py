@@ -11,9 +11,9 @@ documents' lengths. Segments follow each other in the order of doc_id.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basket.llm.rolling import groups_of_texts, text_buffers
+
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 #: Pieces of text whose ids a worker remembers before it starts afresh.
-MOST_PIECES = 1_000_000
+MOST_PIECES, LONGEST_PIECE = 1_000_000, 64
+#: Bytes of text that are encoded together.
+GROUP_BYTES = 8 << 20
+_WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_POINTS = np.isin(np.arange(256), list(b".,;:!?"))
+_LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_CONTROL = np.isin(np.arange(256), range(0x1C, 0x20))
 
 _SEGMENT = "part int, segment int, first_id long, n_ids long, planes binary, plane_ends array<long>, doc_ids array<long>, lengths array<long>"
 _SEGMENT_ARROW = pa.schema([
@@ -38,14 +46,12 @@ _SEGMENT_ARROW = pa.schema([
 class Encoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
-    A byte-level tokenizer never joins a word with the space after it, so a
-    text can be cut before its single spaces, and every distinct piece is
-    encoded once. Texts with longer white space at a cut, and all texts of
-    other kinds of tokenizers, are encoded in one go.
+    A byte-level tokenizer never joins a word with the space or the punctuation
+    after it, so a text can be cut there, and every distinct piece is encoded
+    once. Texts with longer white space at a cut, and all texts of
+    other kinds of tokenizers, are pieces of their own.
     """
 
-    _UNCUT = re.compile(r"\s (?:\s|\Z)|[\x1c-\x1f]")
-
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
@@ -56,24 +62,70 @@ class Encoder:
         self.cuts = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and not any(settings.get(k) for k in ("normalizer", "truncation", "padding"))
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings.get("added_tokens", []))
+            and not any(set(" .,;:!?") & set(t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings.get("added_tokens", []))
         )
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text."""
-        pieces = [t.split(" ") if self.cuts and not self._UNCUT.search(t) else None for t in texts]
-        fresh = {p for cut in pieces if cut for p in cut[1:]}.difference(self.known)
-        if len(self.known) + len(fresh) > MOST_PIECES:
-            self.known = {}
-            fresh = {p for cut in pieces if cut for p in cut[1:]}
-        fresh = list(fresh)
-        self.known.update(zip(fresh, self._encode([" " + p for p in fresh]), strict=True))
-        whole = iter(self._encode([t if cut is None else cut[0] for t, cut in zip(texts, pieces, strict=True)]))
-        return [next(whole) + b"".join(map(self.known.__getitem__, cut[1:] if cut else ())) for cut in pieces]
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces; short ones are remembered."""
+        known = self.known
+        fresh = [p for p in pieces if p not in known]
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+        ids = np.fromiter(itertools.chain.from_iterable(coded), "<u4").tobytes()
+        ends = (4 * np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))).tolist()
+        known.update(zip(fresh, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
+        found = list(map(known.__getitem__, pieces))
+        if len(known) > MOST_PIECES:
+            known.clear()
+        else:
+            for piece in [p for p in fresh if len(p) > LONGEST_PIECE]:
+                del known[piece]
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text; a null text counts as empty."""
+        data, offsets = text_buffers(texts)
+        edge = np.zeros(len(data) + 1, bool)
+        if self.cuts:
+            edge[_cuts(data, offsets)] = True
+        edge[offsets] = True
+        bounds = np.flatnonzero(edge)
+        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        distinct = self._ids(pieces.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+        ids = np.frombuffer(b"".join(distinct), "<u4")
+        # Put together every piece's ids, one after the other.
+        codes = np.asarray(pieces.indices)
+        ends = np.concatenate([[0], np.cumsum(lengths[codes])])
+        shifts = (np.cumsum(lengths) - lengths)[codes] - ends[:-1]
+        joined = ids[np.repeat(shifts, lengths[codes]) + np.arange(ends[-1])].tobytes()
+        edges = (4 * ends[np.searchsorted(bounds, offsets)]).tolist()
+        return [joined[start:end] for start, end in zip(edges[:-1], edges[1:], strict=True)]
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut: before spaces, and before punctuation after an ASCII letter.
+
+    Texts with a space between white space, or with rare kinds of it, have no cuts.
+    """
+    if len(data) < 2:
+        return np.empty(0, np.int64)
+    white = _WHITE[data]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[offsets] = True
+    spaces = np.flatnonzero(data == 32)
+    last = np.minimum(spaces + 1, len(data) - 1)
+    after = begins[spaces + 1] | white[last]
+    inside = ~begins[spaces]
+    risky = [spaces[inside & white[spaces - 1] & after], np.flatnonzero(_CONTROL[data])]
+    for lead in (0xC2, 0xE1, 0xE2, 0xE3):  # white space outside ASCII
+        at = np.flatnonzero(data == lead)
+        risky += [at[[bytes(data[i : i + 3]).decode(errors="ignore")[:1].isspace() for i in at]]] if len(at) else []
+    uncut = np.zeros(len(offsets), bool)
+    uncut[np.searchsorted(offsets, np.concatenate(risky), "right") - 1] = True
+    points = np.flatnonzero(_POINTS[data[1:]] & _LETTERS[data[:-1]]) + 1
+    cuts = np.concatenate([spaces, points])
+    return cuts[~uncut[np.searchsorted(offsets, cuts, "right") - 1]]
 
 
 @functools.lru_cache(1)
@@ -122,10 +174,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _SEGMENT_ARROW, strict=True)], schema=_SEGMENT_ARROW)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                some = batch.slice(start, 200)
-                texts = [t or "" for t in some.column(1).to_pylist()]
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder(tokenizer_json).encode(texts), strict=True):
+            for start, stop in groups_of_texts(text_buffers(batch.column(1))[1], GROUP_BYTES):
+                some = batch.slice(start, stop - start)
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder(tokenizer_json).encode(some.column(1)), strict=True):
                     doc_ids.append(doc_id)
                     coded.append(ids + end)
                     held += len(coded[-1]) // 4
