@@ -12,59 +12,57 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basket.session import shared_dir
 
-#: The dynamic program covers gaps of up to so many words; larger ones are first closed with long documents.
+#: The dynamic program covers at least so many words of a budget, and always several of the longest documents.
 PROGRAM_WORDS = 100_000
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def fit_budget(sizes: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
-    """How many documents of each size to take, so that their words come to `budget` or just below.
+    """How many documents of each size to take, so that their words come as near to `budget` as they can.
 
-    At most counts[i] documents of sizes[i] words are taken.
+    At most counts[i] documents of sizes[i] words are taken. Of two sums equally
+    near, the smaller one counts.
     """
-    sizes, left, taken = list(sizes), list(counts), [0] * len(sizes)
-    total = sum(s * n for s, n in zip(sizes, left, strict=True))
+    left, taken = list(counts), [0] * len(sizes)
+    order = sorted((i for i, s in enumerate(sizes) if s and counts[i]), key=lambda i: -sizes[i])
+    total = sum(sizes[i] * left[i] for i in order)
     if not total or budget <= 0:
         return taken
-    order = sorted((i for i, s in enumerate(sizes) if s), key=lambda i: -sizes[i])
-
-    def take(i: int, n: int) -> int:
-        taken[i], left[i] = taken[i] + n, left[i] - n
-        return n * sizes[i]
-
     # In proportion: after each size, as much is taken as its part of the budget allows. The program gets
-    # a gap of two long documents at least, so that it can choose among documents of all sizes.
-    bulk = max(0, budget - min(PROGRAM_WORDS, 2 * sizes[order[0]]))
+    # a gap of several long documents at least, so that it can choose among documents of all sizes.
+    longest = sizes[order[0]]
+    bulk = max(0, budget - max(PROGRAM_WORDS, 4 * longest))
     passed = used = 0
     for i in order:
         passed += sizes[i] * left[i]
-        used += take(i, min(left[i], (bulk * passed // total - used) // sizes[i]))
+        n = min(left[i], (bulk * passed // total - used) // sizes[i])
+        taken[i], left[i], used = n, left[i] - n, used + n * sizes[i]
     gap = budget - used
-    for i in order:
-        if gap <= PROGRAM_WORDS:
-            break
-        gap -= take(i, min(left[i], gap // sizes[i]))
-    # Bit w of `reached` is set if w words can be had; each size's copies come in powers of two.
-    reached, steps, most = 1, [], (1 << (min(gap, PROGRAM_WORDS) + 1)) - 1
+    # step_of[w]: the step from which on w words can be had, -1 while they can't. A sum above the gap can be nearest, too.
+    step_of = np.full(gap + min(gap, longest) + 1, -1, np.int32)
+    step_of[0] = 0
+    steps = [(0, 0)]
     for i in reversed(order):
-        copies, rest = 1, min(left[i], gap // sizes[i])
-        while rest and not reached >> gap & 1:
+        copies, rest = 1, min(left[i], (len(step_of) - 1) // sizes[i])
+        while rest and step_of[gap] < 0:  # each size's copies come in powers of two
             copies = min(copies, rest)
-            steps.append((i, copies, reached))
-            reached |= (reached << copies * sizes[i]) & most
+            words = copies * sizes[i]
+            step_of[words:][(step_of[:-words] >= 0) & (step_of[words:] < 0)] = len(steps)
+            steps.append((i, copies))
             rest, copies = rest - copies, copies * 2
-        if sizes[i] > gap or reached >> gap & 1:
-            break
-    words = reached.bit_length() - 1
-    for i, copies, before in reversed(steps):
-        if not before >> words & 1:
-            words -= take(i, copies)
+    reached = np.flatnonzero(step_of >= 0)
+    words = int(reached[np.argmin(np.abs(reached - gap))])
+    while words:
+        i, copies = steps[step_of[words]]
+        taken[i] += copies
+        words -= copies * sizes[i]
     return taken
 
 

@@ -3,7 +3,7 @@
 import os
 import random
 import tempfile
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -170,7 +170,22 @@ def test_budget_is_met_nearly_to_the_word():
     sizes, counts = [1, 7, 30, 400, 5000], [3, 40, 40, 20, 4]
     for budget in (0, 1, 999, 12_345, 28_000):
         taken = mixing.fit_budget(sizes, counts, budget)
-        assert 0 <= budget - sum(s * n for s, n in zip(sizes, taken)) < 7 and all(0 <= n <= m for n, m in zip(taken, counts))
+        assert abs(budget - sum(s * n for s, n in zip(sizes, taken))) < 7 and all(0 <= n <= m for n, m in zip(taken, counts))
+
+
+def test_no_sum_is_nearer_to_the_budget():
+    """All selections of short and of very long documents, against the one chosen."""
+    draw = random.Random(6)
+    cases = [([200_000, 300_000], [5, 5], 500_001), ([3, 250_000], [2, 3], 250_005), ([10], [2], 14), ([10], [2], 16), ([0, 5], [3, 0], 9)]
+    for _ in range(60):
+        sizes = draw.sample([*range(1, 30), *range(900, 910), 70_001, 150_000, 399_999], 4)
+        counts = [draw.randint(0, 4) for _ in sizes]
+        cases.append((sizes, counts, draw.randint(0, sum(s * n for s, n in zip(sizes, counts)) + 5)))
+    for sizes, counts, budget in cases:
+        taken = mixing.fit_budget(sizes, counts, budget)
+        sums = [sum(s * n for s, n in zip(sizes, chosen)) for chosen in product(*(range(n + 1) for n in counts))]
+        assert all(0 <= n <= m for n, m in zip(taken, counts))
+        assert abs(sum(s * n for s, n in zip(sizes, taken)) - budget) == min(abs(s - budget) for s in sums), (sizes, counts, budget)
 
 
 def test_shards_fit(docs, none, rows):
