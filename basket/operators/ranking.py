@@ -77,7 +77,7 @@ def _before(names: Sequence[str], bound: Sequence[str], order: Sequence[OrderKey
     return result
 
 
-def _bucket_expr(df: DataFrame, order: Sequence[OrderKey], bounds: list[tuple]) -> Column:
+def bucket_expr(df: DataFrame, order: Sequence[OrderKey], bounds: list[tuple]) -> Column:
     """Index of the bucket of each row: the number of boundaries at or before its key.
 
     A balanced tree of comparisons (depth log2 of the bucket count), written
@@ -170,7 +170,7 @@ def ordered_prefix(
     tagged = df.select(
         "*",
         *[expr.alias(c) for c, expr in value_cols.items()],
-        _bucket_expr(df, full_order, bounds).alias("_bucket"),
+        bucket_expr(df, full_order, bounds).alias("_bucket"),
     )
 
     # One row per bucket: counts and sums, prefix-summed over buckets, plus
