@@ -5,17 +5,16 @@ x DESC)``, ``NTILE(3) OVER (ORDER BY r)``) makes Spark move every row into a
 single task.  The functions here compute the same values with a plan whose
 largest task is bounded:
 
-1. a small random sample of the sort keys (bounded by the number of buckets,
-   not by the data) gives bucket boundaries, which enter the plan as
-   literals, so every branch of the plan sees the same buckets;
-2. each row gets its bucket through a balanced tree of comparisons;
-3. per-bucket counts and sums (one row per bucket) are prefix-summed and
-   broadcast back - the broadcast side has at most ``max_buckets`` + 1 rows;
-4. a window partitioned by bucket finishes the ranks and running sums.
+1. rows are range-partitioned on the full sort key, a task for every million,
+   and written to the shared folder with the number of their partition, so that
+   every branch of the plan sees the same buckets;
+2. per-bucket counts and sums (one row per bucket) are prefix-summed and joined
+   back;
+3. a window partitioned by bucket finishes the ranks and running sums.
 
-Because the boundaries are sampled from the full sort key (which must be a
-total order, e.g. ending in a unique id), a value shared by a third of all
-rows still spreads over many buckets.
+Because the partitions are cut along the full sort key (which must be a total
+order, e.g. ending in a unique id), a value shared by a third of all rows still
+spreads over many buckets.
 
 Groups (``group_cols``) run several independent orderings in one pass, e.g.
 one per preset or per snapshot; the number of groups is expected to be small.
@@ -23,110 +22,33 @@ one per preset or per snapshot; the number of groups is expected to be small.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from basket.session import shared_dir
 
 # (column name, ascending?)
 OrderKey = tuple[str, bool]
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 256
-# The table of independent orderings (presets, snapshots, scales) is broadcast up to so many.
+# The tables of buckets and of independent orderings (presets, snapshots, scales) are broadcast up to so many rows.
 MAX_GROUPS = 100_000
-SAMPLES_PER_BUCKET = 64
-
-
-def _cmp_values(a, b) -> int:
-    return (a > b) - (a < b)
-
-
-def _key_compare(order: Sequence[OrderKey]):
-    def compare(x, y) -> int:
-        for (_, ascending), a, b in zip(order, x, y):
-            c = _cmp_values(a, b)
-            if c:
-                return c if ascending else -c
-        return 0
-
-    return compare
-
-
-def _sql_literal(value, dtype: T.DataType) -> str:
-    """A SQL literal of ``value`` with the column's type."""
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return f"CAST({int(value)} AS {dtype.simpleString()})"
-    if isinstance(dtype, T.DateType):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(dtype, T.TimestampNTZType):
-        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
-    return f"CAST('{value}' AS {dtype.simpleString()})"
-
-
-def _before(names: Sequence[str], bound: Sequence[str], order: Sequence[OrderKey]) -> str:
-    """SQL: the row's key sorts strictly before ``bound`` in the lexicographic order."""
-    result = ""
-    for i in reversed(range(len(order))):
-        col = f"`{names[i]}`"
-        strictly = f"{col} {'<' if order[i][1] else '>'} {bound[i]}"
-        result = strictly if not result else f"({strictly} OR ({col} = {bound[i]} AND {result}))"
-    return result
 
 
-def bucket_expr(df: DataFrame, order: Sequence[OrderKey], bounds: list[tuple]) -> Column:
-    """Index of the bucket of each row: the number of boundaries at or before its key.
+def _in_buckets(df: DataFrame, order: Sequence[OrderKey], rows: int, rows_per_bucket: int) -> DataFrame:
+    """The rows with ``_bucket``: every key of a bucket sorts before those of the next."""
+    buckets = math.ceil(rows / max(1, rows_per_bucket))
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(buckets, *_sort_columns(order)).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
-    A balanced tree of comparisons (depth log2 of the bucket count), written
-    as one SQL expression so that it is built and analysed once.
-    """
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    names = [name for name, _ in order]
-    lits = [[_sql_literal(v, types[name]) for name, v in zip(names, b)] for b in bounds]
-
-    def build(lo: int, hi: int) -> str:
-        # answer lies in [lo, hi]
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {_before(names, lits[mid], order)} THEN {build(lo, mid)} ELSE {build(mid + 1, hi)} END"
-
-    return F.expr(build(0, len(bounds)))
-
-
-def sample_boundaries(
-    df: DataFrame,
-    order: Sequence[OrderKey],
-    rows: int,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    seed: int = 17,
-) -> list[tuple]:
-    """Sorted bucket boundaries for ``rows`` rows, from a bounded sample of the keys.
 
-    The sample holds about ``SAMPLES_PER_BUCKET`` keys per bucket, so what
-    reaches the driver is bounded by ``max_buckets``, whatever the data size.
-    """
-    buckets = max(1, min(max_buckets, math.ceil(rows / max(1, rows_per_bucket))))
-    if buckets == 1:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / rows)
-    names = [name for name, _ in order]
-    keys = [tuple(r) for r in df.select(*names).sample(False, fraction, seed).collect()]
-    keys.sort(key=functools.cmp_to_key(_key_compare(order)))
-    if not keys:
-        return []
-    picked: list[tuple] = []
-    for i in range(1, buckets):
-        k = keys[min(len(keys) - 1, (i * len(keys)) // buckets)]
-        if not picked or picked[-1] != k:
-            picked.append(k)
-    return picked
+def _sort_columns(order: Sequence[OrderKey]) -> list[Column]:
+    return [F.col(name).asc() if ascending else F.col(name).desc() for name, ascending in order]
 
 
 def ordered_prefix(
@@ -135,7 +57,6 @@ def ordered_prefix(
     sums: Mapping[str, Column] | None = None,
     group_cols: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
     rows: int | None = None,
 ) -> DataFrame:
     """Rank and running sums of each row in ``order`` within its group.
@@ -148,11 +69,9 @@ def ordered_prefix(
     ``rows`` (the number of input rows, or an upper bound) sizes the buckets;
     when it is not given the input is counted first.
 
-    The input is read up to three times (count, sample, compute): pass a frame
-    that is cheap to recompute, e.g. one derived from a checkpointed table
-    (the callers checkpoint their per-product or per-client tables).  Any
-    recomputation yields the same rows, and the bucket boundaries are
-    literals, so the three reads always agree.
+    An input of one bucket is read more than once: pass a frame that is cheap to
+    recompute, e.g. one derived from a checkpointed table (the callers
+    checkpoint their per-product or per-client tables).
     """
     sums = dict(sums or {})
     group_cols = list(group_cols)
@@ -164,14 +83,10 @@ def ordered_prefix(
     full_order: list[OrderKey] = [(g, True) for g in group_cols] + list(order)
     if rows is None:
         rows = df.count()
-    bounds = sample_boundaries(df, full_order, rows, rows_per_bucket, max_buckets)
 
     value_cols = {f"_v_{name}": expr for name, expr in sums.items()}
-    tagged = df.select(
-        "*",
-        *[expr.alias(c) for c, expr in value_cols.items()],
-        bucket_expr(df, full_order, bounds).alias("_bucket"),
-    )
+    valued = df.select("*", *[expr.alias(c) for c, expr in value_cols.items()])
+    tagged = _in_buckets(valued, full_order, rows, rows_per_bucket)
 
     # One row per bucket: counts and sums, prefix-summed over buckets, plus
     # the totals over all buckets.
@@ -187,8 +102,8 @@ def ordered_prefix(
         F.sum("_bn").over(every).alias("_all_n"),
         *[F.sum(f"_bs{c}").over(every).alias(f"_all{c}") for c in value_cols],
     )
-    # Offsets have at most max_buckets + 1 rows: always broadcast.
-    joined = tagged.join(F.broadcast(offsets), "_bucket")
+    few = math.ceil(rows / max(1, rows_per_bucket)) <= MAX_GROUPS
+    joined = tagged.join(F.broadcast(offsets) if few else offsets, "_bucket")
 
     if whole:
         group_start_n = F.lit(0)
@@ -217,8 +132,7 @@ def ordered_prefix(
         group_n = F.col("_gn")
         group_total = {c: F.col(f"_gt{c}") for c in value_cols}
 
-    sort_cols = [F.col(n).asc() if asc else F.col(n).desc() for n, asc in full_order]
-    in_bucket = Window.partitionBy("_bucket").orderBy(*sort_cols)
+    in_bucket = Window.partitionBy("_bucket").orderBy(*_sort_columns(full_order))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.select(
         *df.columns,
@@ -281,11 +195,10 @@ def rank_within(
     count_col: str | None = None,
     group_cols: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
     rows: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a total order) within its group."""
-    out = ordered_prefix(df, order, None, group_cols, rows_per_bucket, max_buckets, rows)
+    out = ordered_prefix(df, order, None, group_cols, rows_per_bucket, rows)
     out = out.withColumnRenamed("_rank", rank_col)
     if count_col:
         return out.withColumnRenamed("_n", count_col)

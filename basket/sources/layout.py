@@ -23,10 +23,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basket.operators.ranking import bucket_expr
 from basket.schema import FACT_COLUMNS
 
 CLUSTER_KEY = ("purchase_month", "curve", "client_id", "product_id", "purchase_datetime", "id")
@@ -37,9 +36,21 @@ DIMENSIONS = {"c": "client_id", "p": "product_id", "t": "day_of_month"}
 CURVE = "cpcpcptcptcptcpt"
 
 
+def _part(column: str, cuts: Sequence[int]) -> Column:
+    """Number of cuts at or below a value, found by halving."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"CASE WHEN {column} < {cuts[middle]} THEN {search(low, middle)} ELSE {search(middle + 1, high)} END"
+
+    return F.expr(search(0, len(cuts)))
+
+
 def with_curve(df: DataFrame, cuts: Mapping[str, Sequence[int]]) -> DataFrame:
     """Add ``curve``, the place of a row on the curve, from up to ``PARTS - 1`` cuts of each dimension."""
-    parts = df.select("*", *[bucket_expr(df, [(c, True)], [(cut,) for cut in cuts[c]]).alias(f"part_{d}") for d, c in DIMENSIONS.items()])
+    parts = df.select("*", *[_part(c, cuts[c]).alias(f"part_{d}") for d, c in DIMENSIONS.items()])
     position, highest = F.lit(0), PARTS.bit_length() - 1
     for i, d in enumerate(CURVE):
         bit = highest - 1 - CURVE[:i].count(d)

@@ -4,8 +4,9 @@ import decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from basket.operators.ranking import cumulative_by_value, ordered_prefix, rank_within, sample_boundaries, tile_of_rank
+from basket.operators.ranking import _in_buckets, cumulative_by_value, ordered_prefix, rank_within, tile_of_rank
 
 
 def brute_ntile(n, k):
@@ -35,7 +36,7 @@ def test_rank_within_groups_many_buckets(spark, rows):
     data = [(g, v, i) for i, (g, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "g int, v int, id int")
     out = ordered_prefix(
-        df, [("v", False), ("id", True)], {"run": df.v}, ["g"], rows_per_bucket=3, max_buckets=64
+        df, [("v", False), ("id", True)], {"run": df.v}, ["g"], rows_per_bucket=3
     ).collect()
     for g in {r[0] for r in data}:
         members = sorted((r for r in data if r[0] == g), key=lambda r: (-r[1], r[2]))
@@ -64,8 +65,8 @@ def test_rank_within_splits_a_hot_key_over_buckets(spark):
     data = [(i, 7 if i % 2 else i) for i in range(400)]
     df = spark.createDataFrame(data, "id int, v int")
     order = [("v", True), ("id", True)]
-    bounds = sample_boundaries(df, order, 400, rows_per_bucket=20, max_buckets=64)
-    assert sum(1 for v, _ in bounds if v == 7) >= 3
+    buckets = _in_buckets(df, order, 400, rows_per_bucket=20)
+    assert buckets.where("v = 7").select("_bucket").distinct().count() >= 3
     ranked = rank_within(df, order, "rk", "n", rows_per_bucket=20)
     got = sorted((r.v, r.id, r.rk) for r in ranked.collect())
     assert [r[2] for r in got] == list(range(1, 401))
@@ -80,3 +81,13 @@ def test_decimal_and_date_keys_over_many_buckets(spark):
     got = {r.id: r.rk for r in rank_within(df, order, "rk", rows_per_bucket=10).collect()}
     expected = sorted(data, key=lambda r: (-r[1], r[2], r[0]))
     assert [got[r[0]] for r in expected] == list(range(1, 301))
+
+
+def test_buckets_grow_with_the_rows(spark):
+    """A thousand buckets and more: no task has to order more than its share."""
+    df = spark.range(3000).withColumn("v", F.pmod(F.xxhash64("id"), F.lit(5)))
+    ranked = ordered_prefix(df, [("v", True), ("id", False)], {"run": F.col("v")}, rows_per_bucket=2).collect()
+    total = 0
+    for place, row in enumerate(sorted(ranked, key=lambda r: (r.v, -r.id)), 1):
+        total += row.v
+        assert (row._rank, row.run) == (place, total)
