@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from basket.functions.dates import in_period
-from basket.operators import assortment, clients, cohorts, feed, history, products, returning, sales
+from basket.operators import assortment, clients, cohorts, feed, history, products, recommending, returning, sales
 from basket.operators import presets as preset_ops
 from basket.operators import transitions, turnover
 from basket.plans import dashboard, loads
@@ -461,3 +461,8 @@ def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each client was to buy in the last quarter of the standard period, and whether it did."""
     return returning.client_return_forecast(purchases(spark, tables_dir), FORECAST_FROM, REPORT_END)
+
+
+def client_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each client that it hadn't bought by the last quarter of the standard period."""
+    return recommending.client_recommendations(purchases(spark, tables_dir), FORECAST_FROM)
