@@ -26,11 +26,11 @@ def _prefix(column: str, bits: int, of: int = HASH_BITS) -> Column:
 
 
 def _split(sized: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """Shards below all prefixes of `depth` bits in a table of (hashed, bytes).
+    """Directory of the shards below all prefixes of `depth` bits in a table of (hashed, bytes).
 
-    One row per prefix of up to ROUND_BITS more bits: prefix, shard_bits and
-    shard_bytes; shard_bits is null where a shard of all these bits is still
-    too large and can be split further.
+    One row per prefix: root, its shards (array of structs prefix, bits, bytes),
+    and in `unfit` the prefixes of ROUND_BITS more bits that are still too large
+    and can be split further.
     """
     deepest = min(HASH_BITS, depth + ROUND_BITS)
     sums = (
@@ -46,7 +46,12 @@ def _split(sized: DataFrame, depth: int, max_bytes: int) -> DataFrame:
     fits = [F.when(F.col(f"bytes{b}") <= max_bytes, F.struct(F.lit(b).alias("bits"), F.col(f"bytes{b}").alias("bytes"))) for b in levels]
     whole = F.when(F.col("least") == F.col("most"), F.struct(F.lit(deepest).alias("bits"), F.col("bytes")))
     shard = F.coalesce(*fits, whole)
-    return sums.select("prefix", shard["bits"].alias("shard_bits"), shard["bytes"].alias("shard_bytes"))
+    own = sums.select("root", "prefix", shard.alias("shard"))
+    entry = F.struct(F.expr(f"shiftright(prefix, {deepest} - shard.bits)").alias("prefix"), "shard.bits", "shard.bytes")
+    return own.groupBy("root").agg(
+        F.collect_set(F.when(F.col("shard").isNotNull(), entry)).alias("shards"),
+        F.collect_list(F.when(F.col("shard").isNull(), F.col("prefix"))).alias("unfit"),
+    )
 
 
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
@@ -66,26 +71,24 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     depth = max(0, (total // max_bytes).bit_length() - 1)
     result = docs.withColumn("__hashed", hashed)
-    bits, filled = [], []
+    found = []
     while True:
         directory = _split(sized, depth, max_bytes).checkpoint()
-        deepest = min(HASH_BITS, depth + ROUND_BITS)
-        found = directory.select(
-            F.col("prefix").alias("__prefix"), F.col("shard_bits").alias(f"__bits{depth}"), F.col("shard_bytes").alias(f"__bytes{depth}")
-        )
-        result = join_results(result.withColumn("__prefix", _prefix("__hashed", deepest)), found, ["__prefix"], "left")
-        bits.append(f"__bits{depth}")
-        filled.append(f"__bytes{depth}")
-        unfit = directory.where("shard_bits IS NULL").select("prefix")
+        entries = directory.select(F.col("root").alias("__root"), F.col("shards").alias("__shards"))
+        own = F.expr(f"get(filter(__shards, s -> shiftright(__hashed, {HASH_BITS} - s.bits) = s.prefix), 0)")
+        found.append(f"__shard{depth}")
+        result = join_results(result.withColumn("__root", _prefix("__hashed", depth)), entries, ["__root"], "left")
+        result = result.withColumn(found[-1], own).drop("__shards")
+        unfit = directory.select(F.explode("unfit").alias("prefix"))
         if unfit.isEmpty():
             break
-        sized = join_results(sized.withColumn("prefix", _prefix("hashed", deepest)), unfit, ["prefix"], "left_semi").drop("prefix")
-        depth = deepest
+        depth = min(HASH_BITS, depth + ROUND_BITS)
+        sized = join_results(sized.withColumn("prefix", _prefix("hashed", depth)), unfit, ["prefix"], "left_semi").drop("prefix")
     binary = F.lpad(F.bin("__hashed"), HASH_BITS, "0")
     return result.select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "shard_bytes")],
-        F.concat(F.lit("s"), F.substring(binary, F.lit(1), F.coalesce(*bits))).alias("shard"),
-        F.coalesce(*filled).alias("shard_bytes"),
+        F.concat(F.lit("s"), F.substring(binary, F.lit(1), F.coalesce(*[F.col(f"{c}.bits") for c in found], F.lit(0)))).alias("shard"),
+        F.coalesce(*[F.col(f"{c}.bytes") for c in found], F.lit(0)).alias("shard_bytes"),
     )
 
 
