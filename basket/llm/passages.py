@@ -1,8 +1,9 @@
 """Remove passages that repeat those of earlier documents, by seed and extension.
 
-Seeds are winnowed anchors of a few words that several documents share. From
-each seed a match is extended to both sides, to all windows of full length
-around it; neighbouring windows that match join up to maximal passages.
+Seeds are winnowed anchors of a few words that several documents share. From a
+seed, matches are extended to both sides word by word, for all texts around it
+at once: texts stay together as long as their next words agree, and a text that
+agrees with no other ends there. Matches of full length join up to maximal passages.
 """
 
 from __future__ import annotations
@@ -16,21 +17,54 @@ from pyspark.sql import functions as F
 
 from basket.llm.joining import join_results
 from basket.llm.repeats import Windows, covered_units, find_repeats, runs_of
-from basket.llm.rolling import run_hashes
+from basket.llm.rolling import run_hashes, window_minima
 
 _RESULT = "doc_id long, n_words long, passages array<struct<start:long,end:long>>, kept string"
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def extended_matches(doc: np.ndarray, start: np.ndarray, counts: np.ndarray, pieces: list[bytes]) -> np.ndarray:
-    """Flags of the windows around shared seeds that also start in a document with a smaller doc_id."""
-    windows = np.frombuffer(b"".join(pieces), np.uint64)
-    owner = np.repeat(doc, counts)
-    order = np.lexsort((owner, windows))
-    first = np.flatnonzero(np.concatenate([[True], windows[order][1:] != windows[order][:-1]]))
-    least = np.repeat(owner[order][first], np.diff([*first, len(order)]))
-    repeated = np.zeros(len(windows), bool)
-    repeated[order] = owner[order] != least
+def _extend(classes: np.ndarray, words: np.ndarray, places: np.ndarray, most: np.ndarray, step: int, reach: int) -> list[np.ndarray]:
+    """Classes of texts that agree in 0, 1, ... up to `reach` words from their places on, in steps of 1 or -1.
+
+    A text takes part up to its own `most` words; -1 marks one that agrees with no other.
+    """
+    found = [classes]
+    for taken in range(1, reach + 1):
+        together = np.flatnonzero((found[-1] >= 0) & (most >= taken))
+        keys = found[-1][together] * (words.max(initial=0) + 1) + words[places[together] + step * (taken - 1)]
+        _, inverse, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        classes = np.full(len(places), -1, np.int64)
+        classes[together] = np.where(sizes[inverse] > 1, inverse, -1)
+        found.append(classes)
+    return found
+
+
+def extended_matches(length: int, seed: int, doc: np.ndarray, start: np.ndarray, counts: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """Flags of the windows around shared seeds that also start in a document with a smaller doc_id.
+
+    A piece holds the place of its seed of `seed` words, the seed's hash, and the hashes of its words.
+    """
+    data = np.frombuffer(b"".join(pieces), np.uint64)
+    begins = np.cumsum([0, *[len(p) // 8 for p in pieces]])[:-1]
+    before = data[begins].astype(np.int64)
+    _, seeds = np.unique(data[begins + 1], return_inverse=True)
+    _, words = np.unique(data, return_inverse=True)
+    places, rest = begins + 2 + before, length - seed
+    # Window j of a stretch has before - j words in front of its seed, and the rest behind it.
+    least = before - counts + 1
+    left = _extend(seeds, words, places - 1, before, -1, rest)
+    right = _extend(seeds, words, places + seed, rest - least, 1, rest)
+    repeated, windows = np.zeros(int(counts.sum()), bool), np.cumsum(counts) - counts
+    for front in range(rest + 1):
+        a, b = left[front], right[rest - front]
+        some = np.flatnonzero((least <= front) & (front <= before) & (a >= 0) & (b >= 0))
+        keys = a[some] * len(pieces) + b[some]
+        order = np.lexsort((doc[some], keys))
+        some, keys = some[order], keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        earliest = np.repeat(doc[some[first]], np.diff([*first, len(keys)]))
+        later = some[doc[some] != earliest]
+        repeated[windows[later] + before[later] - front] = True
     return repeated
 
 
@@ -45,10 +79,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     are ignored.
     """
 
+    seed = max(1, 2 * length // 5)
+
     def piece(data: np.ndarray, codes: np.ndarray, start: int, windows: int) -> bytes:
-        return run_hashes(codes[start : start + windows + length - 1], length).tobytes()
+        runs = run_hashes(codes[start : start + length], seed)
+        place = int(window_minima(runs, len(runs))[0])
+        return np.array([place, runs[place]], np.uint64).tobytes() + codes[start : start + windows + length - 1].tobytes()
+
+    def match(*stretches) -> np.ndarray:
+        return extended_matches(length, seed, *stretches)
 
-    kind = Windows(length, max(1, 2 * length // 5), by_word=True, within=False, piece=piece, match=extended_matches)
+    kind = Windows(length, seed, by_word=True, within=False, piece=piece, match=match)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
