@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tempfile
 from itertools import combinations, product
 
@@ -89,6 +90,28 @@ def test_a_common_line_does_not_gather_all_texts(spark, monkeypatch):
     assert {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, 25).collect()} == {d: " ".join(kept) for d, kept in expected.items()}
 
 
+def test_passages_grow_from_seeds_both_ways(spark, monkeypatch):
+    """Texts agree around a common line as far as chance has it; only extending the line tells how far."""
+    draw = random.Random(6)
+    front, line, back = ([f"{part}{i}" for i in range(40)] for part in "abc")
+    texts = {}
+    for i in range(120):
+        a, b = draw.randrange(41), draw.randrange(41)
+        texts[i] = [*(f"x{i}.{k}" for k in range(30)), *front[40 - a :], *line[:15], *back[:b], *(f"y{i}.{k}" for k in range(30))]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string").repartition(3)
+    extended, calls = passages.extended_matches, spark.sparkContext.accumulator(0)
+
+    def counted(*stretches):
+        flags = extended(*stretches)
+        calls.add(int(flags.sum()))
+        return flags
+
+    monkeypatch.setattr(passages, "extended_matches", counted)
+    expected = without_repeats(texts, 35, lambda first, place: first[0] < place[0])
+    assert {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, 35).collect()} == {d: " ".join(kept) for d, kept in expected.items()}
+    assert calls.value > 100
+
+
 def test_suffix_array_orders_all_suffixes():
     draw = np.random.default_rng(1)
     for size in range(1, 60):
@@ -120,12 +143,61 @@ def test_benchmark_items_are_found_in_long_texts(spark, docs, none, rows):
     assert decontamination.find_benchmark_items(none, items).count() == 0
 
 
+def test_templates_end_with_their_own_words():
+    for markup in ("a {{2}}", "a [[b {{1}}]]", "[[a]] {{1}} b", "a [[b"):
+        with pytest.raises(ValueError):
+            licenses.Template(markup)
+
+
 def test_license_templates():
     template = licenses.Template("licensed under [[the]] {{2}} license")
     ends = {"licensed under the apache license": 5, "licensed under license": 3, "licensed under a b c license": None, "licensed by license": None}
     assert {text: template.end(text.encode().split(), 0) for text in ends} == ends
 
 
+def plain_ends(markup, words):
+    """{first word: end of the longest match} by trying every range of words with a regular expression."""
+    pattern = ""
+    for token in re.findall(r"\[\[|\]\]|\{\{\d+\}\}|[0-9a-z]+", markup.lower()):
+        wild = re.fullmatch(r"\{\{(\d+)\}\}", token)
+        pattern += {"[[": "(?:", "]]": ")?"}.get(token) or (rf"(?:\S+ ){{0,{wild[1]}}}" if wild else token + " ")
+    found = {}
+    for first in range(len(words)):
+        ends = [end for end in range(first + 1, len(words) + 1) if re.fullmatch(pattern, " ".join(words[first:end]) + " ")]
+        if ends:
+            found[first] = max(ends)
+    return found
+
+
+def test_templates_match_what_plain_expressions_match():
+    draw = random.Random(8)
+    for markup in ("a [[b]] c", "a {{2}} b [[a c]] b", "b [[a [[c]] b]] {{1}} c", "a b [[c]]", "c [[{{2}} a]] b"):
+        template = licenses.Template(markup)
+        for _ in range(60):
+            words = draw.choices("abc", k=9)
+            ends = {i: template.end([w.encode() for w in words], i) for i in range(9)}
+            assert {i: end for i, end in ends.items() if end} == plain_ends(markup, words), (markup, words)
+
+
+def test_whole_license_texts(spark):
+    """Each license text is found with names filled in, and no more once any single mandatory word is changed."""
+    draw, texts, changed = random.Random(2), {}, {}
+    for label, markup in licenses.TEXTS.items():
+        filled = re.sub(r"\{\{\d+\}\}", "Somebody", re.sub(r"\[\[.*?\]\]", "", markup, flags=re.S))
+        texts[label] = f"Copyright 2020 Somebody. {filled} -- and more"
+        words = filled.split()
+        for place in draw.sample([i for i, w in enumerate(words) if w != "Somebody" and re.search("[A-Za-z]", w)], 5):
+            changed[label, place] = " ".join([*words[:place], "otherwise-not", *words[place + 1 :]])
+    keys = [*texts, *changed]
+    docs = spark.createDataFrame(list(enumerate([*texts.values(), *changed.values()])), "doc_id long, text string")
+    found = {keys[r.doc_id]: r for r in licenses.scan_licenses(docs).collect()}
+    for label in texts:
+        (whole,) = [m for m in found[label].matches if m.label == label]
+        assert whole.first == 3 and whole.end == found[label].n_words - 2
+        assert [m.label for m in found[label].matches if m.label in licenses.TEXTS] == [label]
+    assert not [key for key in changed if key[0] in {m.label for m in found[key].matches}]
+
+
 def test_license_scan_of_all_texts(docs, rows):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert len(found) == len(rows)
@@ -188,6 +260,14 @@ def test_no_sum_is_nearer_to_the_budget():
         assert abs(sum(s * n for s, n in zip(sizes, taken)) - budget) == min(abs(s - budget) for s in sums), (sizes, counts, budget)
 
 
+def test_shard_directory_has_one_entry_per_shard(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - sharding.HASH_BITS).alias("hashed")
+    directory = sharding._split(texts.select(hashed, F.length("text").alias("bytes")), 4, 10_000)
+    names = sharding.assign_shards(texts, 10_000).select("shard").distinct().count()
+    assert names > 64 and directory.select(F.explode("shards")).count() == names and directory.count() == 16
+
+
 def test_shards_fit(docs, none, rows):
     found = sharding.assign_shards(docs, 8000).withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0))).collect()
     assert len(found) == len(rows)
