@@ -32,6 +32,7 @@ from basket.functions.dates import DateLike, as_date, local_timestamp
 from basket.operators import feed
 from basket.operators.history import history_migration
 from basket.operators.history import unified_purchases as unify
+from basket.plans.summaries import update_summaries
 from basket.schema import FACT_SCHEMA, RAW_FIELDS
 from basket.session import shared_dir
 from basket.sources.feed_source import land_feed
@@ -145,6 +146,8 @@ def load_days(
     rejected_rows = sum(r.rejected for r in counts)
     replace_days(feed.accepted_records(checked, loaded_at), paths["purchases"], no_accepted, ["id"], accepted_rows)
     replace_days(feed.rejected_records(checked), paths["quarantine"], no_rejected, ["fetch_id", "line_no"], rejected_rows)
+    update_summaries(read_loaded(spark, warehouse), warehouse, [r.source_date for r in counts])
+    # The audit comes last: a day that has it is done.
     replace_days(audit, paths["audit"], rows=len(counts))
     return {
         "days": len(counts),

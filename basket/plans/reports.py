@@ -17,7 +17,7 @@ from basket.functions.dates import in_period
 from basket.operators import assortment, clients, cohorts, feed, history, products, recommending, returning, sales
 from basket.operators import presets as preset_ops
 from basket.operators import transitions, turnover
-from basket.plans import dashboard, loads
+from basket.plans import dashboard, loads, summaries
 from basket.schema import FACT_COLUMNS
 from basket.session import job_dir, shared_dir
 from basket.sources import layout
@@ -466,3 +466,25 @@ def client_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten products for each client that it hadn't bought by the last quarter of the standard period."""
     return recommending.client_recommendations(purchases(spark, tables_dir), FORECAST_FROM)
+
+
+def _summarised(spark: SparkSession, tables_dir: str) -> str:
+    """A fresh warehouse with the feed's days, whose summaries began after the first month and grew with the later loads."""
+    warehouse = job_dir(spark, "summaries")
+    first_loads = FEED_START + dt.timedelta(days=31)
+    log = fetches(spark, tables_dir)
+    summaries.write_summaries(loads.backfill_load(spark, log, warehouse, FEED_START, first_loads), warehouse)
+    loads.backfill_load(spark, log, warehouse, first_loads, FEED_END)
+    return warehouse
+
+
+def classes_from_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ABC/XYZ classes of the feed period by week, from the summaries that its loads left."""
+    days = summaries.read_summary(spark, _summarised(spark, tables_dir), "product_days")
+    return products.abc_xyz(days, FEED_START, FEED_END - dt.timedelta(days=1), "week")
+
+
+def buyers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clients of every day, week, month, quarter and year of the feed period, from the summaries that its loads left."""
+    days = summaries.read_summary(spark, _summarised(spark, tables_dir), "buyer_days")
+    return summaries.buyers_by_period(days, FEED_START, FEED_END - dt.timedelta(days=1))
