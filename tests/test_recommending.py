@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from basket.operators import recommending
@@ -62,3 +63,19 @@ def test_two_tastes_and_blocks_of_products(spark, monkeypatch):
     blocks = _lists(client_recommendations(purchases, CUTOFF).collect())
     assert {c: products[0] for c, products in blocks.items()} == {c: products[0] for c, products in whole.items()}
     assert all(len(set(products)) == 9 for products in blocks.values())
+
+
+def test_groups_of_products_are_skipped_without_loss(monkeypatch):
+    """The best lists equal those from all scores, and most products aren't scored for most clients."""
+    random = np.random.default_rng(1)
+    tastes, vectors = (random.integers(-40, 41, (n, 4)).astype(np.float32) for n in (300, 20_000))
+    ids = np.sort(random.choice(2**31 - 1, 20_000, replace=False))
+    owner, places = np.repeat(np.arange(300), 50), random.integers(0, 20_000, 15_000)
+    scores = tastes @ vectors.T
+    scores[owner, places] = -np.inf
+    expected = ids[np.argsort(-scores, axis=1, kind="stable")[:, :10]]
+    scored, ordered = [], recommending._ordered
+    monkeypatch.setattr(recommending, "_ordered", lambda scores: scored.append(scores.size) or ordered(scores))
+    best = recommending._Products(ids, vectors).improve(np.full((300, 10), recommending._NONE), tastes, owner, ids[places])
+    assert np.array_equal(0x7FFFFFFF - (np.sort(best, axis=1)[:, ::-1] & 0xFFFFFFFF), expected)
+    assert sum(scored) < scores.size / 4
