@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basket.functions.dates import DateLike, as_date, in_period, normalise_scale, period_start, purchase_date
 from basket.functions.money import cents, divide_exactly, ratio_money
 from basket.schema import MONEY_SUM, SCALES
+from basket.sources.tables import spread_for_growth
 
 
 def calendar_periods(purchases: DataFrame, start: DateLike, end: DateLike, scales: Sequence[str]) -> DataFrame:
@@ -32,15 +33,17 @@ def sales_dynamics(purchases: DataFrame, start: DateLike, end: DateLike, scales:
     orders, clients, new_clients, avg_order, revenue_change.
     """
     scales = [normalise_scale(s) for s in scales]
+    lines = purchases.where(in_period(start, end))
     orders = (
-        purchases.where(in_period(start, end))
-        .groupBy("client_id", purchase_date().alias("day"))
+        lines.groupBy("client_id", purchase_date().alias("day"))
         .agg(
             F.sum("total_price").alias("revenue"),
             F.sum("quantity").alias("quantity"),
             F.sum(F.coalesce(F.col("discount_per_item"), F.lit(0)) * F.col("quantity")).alias("discount"),
         )
-        .withColumn("is_first", F.col("day") == F.min("day").over(Window.partitionBy("client_id")))
+    )
+    orders = spread_for_growth(orders, lines.count(), "client_id").withColumn(
+        "is_first", F.col("day") == F.min("day").over(Window.partitionBy("client_id"))
     )
     starts = F.array(*[F.struct(F.lit(s).alias("scale"), period_start(s, F.col("day")).alias("period_start")) for s in scales])
     # First per client and period, so that distinct clients are a plain count.
