@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from basket.functions.dates import in_period, purchase_date, scale_period_start
 from basket.operators import clients, cohorts, products
 from basket.schema import ANALYSES, SCALES
+from basket.sources.tables import spread_for_growth
 
 # Upper bound on (preset, day) rows that may be broadcast: presets are a
 # hand-made configuration table, so anything larger is a mistake.
@@ -89,8 +90,9 @@ def _within(purchases: DataFrame, days: DataFrame) -> DataFrame:
     return purchases.where(in_period(first, last)) if first else purchases.limit(0)
 
 
-def _in_presets(daily: DataFrame, days: DataFrame) -> DataFrame:
-    return daily.join(days, "purchase_date")
+def _in_presets(daily: DataFrame, days: DataFrame, rows: int, key: str) -> DataFrame:
+    """Each day's rows (up to ``rows``) once for every preset with that day, those of a ``key`` in one partition."""
+    return spread_for_growth(daily, rows, key).join(days, "purchase_date")
 
 
 def preset_abc_xyz(purchases: DataFrame, presets: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def preset_abc_xyz(purchases: DataFrame, presets: DataFrame) -> DataFrame:
         F.sum("discount_per_item").alias("discount_per_item"),
         F.sum("total_price").alias("total_price"),
     )
-    rows = _in_presets(daily, days).withColumn(
+    rows = _in_presets(daily, days, purchases.count(), "product_id").withColumn(
         "period_start", scale_period_start(F.col("scale"), F.col("purchase_date"))
     )
     stats = products.stats_from_periods(products.sales_by_period(rows, "period_start", ["preset_id"]), ["preset_id"])
@@ -117,7 +119,7 @@ def preset_rfm(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     days = preset_days(valid_presets(presets, "rfm"))
     purchases = _within(purchases, days)
     daily = clients.daily_client_spend(purchases)
-    rows = _in_presets(daily, days)
+    rows = _in_presets(daily, days, purchases.count(), "client_id")
     # as_of depends on the preset alone, so grouping by it too changes nothing.
     as_of = F.coalesce(F.col("as_of"), F.current_date())
     measures = clients.measures_from_days(rows, as_of, ["preset_id", "as_of"])
@@ -133,7 +135,7 @@ def preset_cohort_ltv(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     daily = purchases.withColumn("purchase_date", purchase_date()).groupBy("client_id", "purchase_date").agg(
         F.sum("total_price").alias("total_price")
     )
-    rows = _in_presets(daily, days).withColumn("purchase_datetime", F.col("purchase_date").cast("timestamp_ntz"))
+    rows = _in_presets(daily, days, purchases.count(), "client_id").withColumn("purchase_datetime", F.col("purchase_date").cast("timestamp_ntz"))
     return cohorts.ltv_from_client_months(cohorts.client_month_revenue(rows, ["preset_id"]), ["preset_id"])
 
 
@@ -143,4 +145,4 @@ def preset_cohort_activity(purchases: DataFrame, presets: DataFrame) -> DataFram
     purchases = _within(purchases, days)
     # The time of day stays: it spreads the lines that a busy client has on one day.
     lines = purchases.select("client_id", "purchase_datetime", purchase_date().alias("purchase_date"))
-    return cohorts.activity_from_rows(_in_presets(lines, days), ["preset_id"])
+    return cohorts.activity_from_rows(lines.join(days, "purchase_date"), ["preset_id"])
