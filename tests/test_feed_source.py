@@ -155,3 +155,19 @@ def test_morning_command_exports_the_day(spark):
         assert main([*command, "--driver", driver, "--landing", f"{folder}/landing", "--warehouse", f"{folder}/wh"]) == 0
         exported = read_database(spark, database, "PURCHASES", {"driver": driver})
         assert {r.source_date: r["count"] for r in exported.groupBy("source_date").count().collect()} == {dt.date(2025, 1, 2): 3}
+
+
+def test_long_answers_are_handed_over_in_small_batches(monkeypatch):
+    """Memory follows the length of the answers, not their number."""
+    from basket.sources import feed_source
+
+    monkeypatch.setattr(feed_source, "BATCH_CHARACTERS", 100)
+    asked = dt.datetime(2025, 1, 2, 7)
+    rows = [(i, dt.date(2025, 1, 1), i, asked, 200, 1, "x" * 60 if i % 3 else None) for i in range(10)]
+    batches = list(feed_source.in_batches(iter(rows)))
+    assert [tuple(r.values()) for b in batches for r in b.to_pylist()] == rows
+    assert max(sum(len(t or "") for t in b.column("body").to_pylist()) for b in batches) <= 160
+    source = feed_source.FeedSource({"url": "feed", "start": "2025-01-01", "end": "2025-01-02"})
+    monkeypatch.setattr(feed_source.Requests, "read", lambda self, partition: iter(rows))
+    for reader in (source.reader(None), source.streamReader(None)):
+        assert [b.num_rows for b in reader.read(None)] == [b.num_rows for b in batches]
