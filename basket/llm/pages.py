@@ -11,20 +11,23 @@ by tag, role or class; that is all there is to go by for a host with few pages.
 
 from __future__ import annotations
 
-import functools
 import hashlib
+import math
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from html.parser import HTMLParser
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basket.llm.joining import join_results, written
 
-#: A wrapper is a page of up to so many bytes and elements; hosts without such a page have none.
-WRAPPER_BYTES, WRAPPER_NODES = 1 << 16, 500
+#: A host's wrapper is one of its pages of up to so many bytes, else its smallest page.
+WRAPPER_BYTES = 1 << 16
 #: A block is template if so many pages were compared and this share of them has it. Pages that
 #: share this much of their text with the wrapper are copies of it and say nothing about the layout.
 LEAST_PAGES, TEMPLATE_SHARE, COPY_SHARE = 4, 0.8, 0.9
@@ -205,7 +208,7 @@ def _set_labels(nodes: Iterable[Node]) -> None:
 
 
 def outline(html: str) -> list[int]:
-    """A page as a wrapper: depth and label of each node in page order; empty for too large a page."""
+    """A page as a wrapper: depth and label of each node in page order."""
     flat: list[int] = []
 
     def add(nodes: list[Node], depth: int) -> None:
@@ -214,11 +217,10 @@ def outline(html: str) -> list[int]:
             add(node.children, depth + 1)
 
     add(main_part(html), 0)
-    return flat if len(flat) <= 2 * WRAPPER_NODES else []
+    return flat
 
 
-@functools.lru_cache(maxsize=256)
-def _wrapper(flat: tuple[int, ...]) -> list[tuple[int, int, list]]:
+def _wrapper(flat: Sequence[int]) -> list[tuple[int, int, list]]:
     """(slot, label, children) of the top nodes; a slot is the node's place in the outline."""
     top: list = []
     levels = [top]
@@ -230,43 +232,120 @@ def _wrapper(flat: tuple[int, ...]) -> list[tuple[int, int, list]]:
     return top
 
 
+class _Part:
+    """A node of a page or wrapper with those below it that can match. Parts of one `kind` match alike."""
+
+    __slots__ = ("item", "label", "below", "kind", "size")
+
+    def __init__(self, item: Node | int, label: int, below: list[_Part], kinds: dict[tuple[int, ...], int]):
+        self.item, self.label, self.below = item, label, below
+        self.kind = kinds.setdefault((label, *[b.kind for b in below]), len(kinds))
+        self.size = 1 + sum([b.size for b in below])
+
+
+def _labels(siblings: list[tuple], found: set[int]) -> set[int]:
+    for _, label, below in siblings:
+        found.add(label)
+        _labels(below, found)
+    return found
+
+
+def _parts(siblings: list[tuple], shared: set[int], kinds: dict[tuple[int, ...], int]) -> list[_Part]:
+    return [_Part(item, label, _parts(below, shared, kinds), kinds) for item, label, below in siblings if label in shared]
+
+
+def _labelled(nodes: list[Node]) -> list[tuple[Node, int, list]]:
+    return [(node, node.label, _labelled(node.children)) for node in nodes]
+
+
+#: Rows of a table of best matchings are kept up to so many cells, and the others worked out again when they are needed.
+#: Tables of more columns than WIDE are worked out with numpy.
+KEPT_CELLS, WIDE = 1 << 20, 64
+
+
+def best_pairs(rows: Sequence[tuple[Sequence[int], Sequence[int]]], width: int) -> tuple[int, list[tuple[int, int]]]:
+    """The pairs (row, column) that bring most in all and don't cross, from the columns of each row and what each pair brings."""
+
+    def after(best: Sequence[int], row: tuple[Sequence[int], Sequence[int]]) -> Sequence[int]:
+        columns, gains = row
+        if width > WIDE:
+            better = best.copy()
+            better[columns + 1] = np.maximum(best[columns + 1], best[columns] + gains)
+            return np.maximum.accumulate(better)
+        better = list(best)
+        for column, gain in zip(columns, gains, strict=True):
+            better[column + 1] = max(better[column + 1], best[column] + gain)
+        return list(accumulate(better, max))
+
+    if width > WIDE:
+        rows = [(np.asarray(columns, np.int64), np.asarray(gains, np.int64)) for columns, gains in rows]
+    step = max(math.isqrt(len(rows)), KEPT_CELLS // (width + 1), 1)
+    starts, bests = [], [np.zeros(width + 1, np.int64) if width > WIDE else [0] * (width + 1)]
+    for row in rows:
+        if len(bests) > step:
+            starts.append(bests[0])
+            bests = bests[-1:]
+        bests.append(after(bests[-1], row))
+    most = int(bests[-1][-1])
+    pairs = []
+    i, j = len(rows), width
+    while True:
+        for best, before in zip(bests[:0:-1], bests[-2::-1], strict=True):
+            i -= 1
+            if best[j] > before[j]:
+                j = bisect_left(best, best[j]) - 1
+                pairs.append((i, j))
+        if not starts:
+            return most, pairs[::-1]
+        bests = [starts.pop()]
+        for row in rows[i - step : i]:
+            bests.append(after(bests[-1], row))
+
+
 def match_trees(nodes: list[Node], wrapper: list[tuple[int, int, list]]) -> tuple[int, list[tuple[Node, int]]]:
     """Simple tree matching of two lists of siblings: how many nodes match, and the blocks of text among them with their slots."""
-    known = {label for _, label, _ in wrapper}
-    ours = [n for n in nodes if n.label in known]
-    known = {n.label for n in ours}
-    theirs = [w for w in wrapper if w[1] in known]
-    if not ours:
-        return 0, []
-    below = {}
-    best = [0] * (len(theirs) + 1)
-    taken = []  # per node of ours, which of theirs improves the best matching so far if both are paired
-    for i, node in enumerate(ours):
-        row, pair = [0], bytearray(len(theirs))
-        for j, (_, label, children) in enumerate(theirs):
-            most = max(best[j + 1], row[j])
-            if label == node.label:
-                if node.children:
-                    below[i, j] = match_trees(node.children, children)
-                together = best[j] + 1 + (below[i, j][0] if node.children else 0)
-                if together > most:
-                    most, pair[j] = together, 2
-            if not pair[j]:
-                pair[j] = best[j + 1] < most
-            row.append(most)
-        taken.append(pair)
-        best = row
+    labelled = _labelled(nodes)
+    shared = _labels(labelled, set()) & _labels(wrapper, set())
+    kinds: dict[tuple[int, ...], int] = {}
+    known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def below(one: _Part, other: _Part) -> tuple[int, list[tuple[int, int]]]:
+        """How many nodes match below two that do, and which of their children."""
+        if not one.below or not other.below:
+            return 0, []
+        key = one.kind, other.kind
+        if key not in known:
+            known[key] = align(one.below, other.below)
+        return known[key]
+
+    def align(ours: list[_Part], theirs: list[_Part]) -> tuple[int, list[tuple[int, int]]]:
+        same = 0  # what begins alike matches as a whole
+        while same < min(len(ours), len(theirs)) and ours[same].kind == theirs[same].kind:
+            same += 1
+        places: dict[int, list[int]] = {}
+        for j, part in enumerate(theirs[same:]):
+            places.setdefault(part.label, []).append(j)
+        gains = {}
+        for part in ours[same:]:
+            if part.kind not in gains:
+                columns = places.get(part.label, [])
+                gains[part.kind] = columns, [1 + below(part, theirs[same + j])[0] for j in columns]
+        most, pairs = best_pairs([gains[part.kind] for part in ours[same:]], len(theirs) - same) if gains and places else (0, [])
+        return most + sum([p.size for p in ours[:same]]), [*((i, i) for i in range(same)), *((same + i, same + j) for i, j in pairs)]
+
     matched: list[tuple[Node, int]] = []
-    i, j = len(ours) - 1, len(theirs) - 1
-    while i >= 0 and j >= 0:
-        if taken[i][j] == 2:
-            matched.extend(below[i, j][1] if ours[i].children else [(ours[i], theirs[j][0])])
-            i, j = i - 1, j - 1
-        elif taken[i][j]:
-            j -= 1
-        else:
-            i -= 1
-    return best[-1], matched
+
+    def collect(ours: list[_Part], theirs: list[_Part], pairs: list[tuple[int, int]]) -> None:
+        for i, j in pairs:
+            if ours[i].item.text:
+                matched.append((ours[i].item, theirs[j].item))
+            else:
+                collect(ours[i].below, theirs[j].below, below(ours[i], theirs[j])[1])
+
+    ours, theirs = _parts(labelled, shared, kinds), _parts(wrapper, shared, kinds)
+    most, pairs = align(ours, theirs)
+    collect(ours, theirs, pairs)
+    return most, matched
 
 
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,13 +360,14 @@ def _match_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, whole.num_rows, 500):
             batch = whole.slice(start, 500)
             texts, slots, votes = [], [], []
-            for html, flat in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
+            for html, wrapper in zip(batch.column("html"), batch.column("wrapper"), strict=True):
+                html, flat = html.as_py(), wrapper.as_py()
                 nodes = main_part(html)
                 blocks = list(blocks_of(nodes))
                 matched: dict[int, int] = {}
                 if flat:
                     _set_labels(nodes)
-                    matched = {id(node): slot for node, slot in match_trees(nodes, _wrapper(tuple(flat)))[1]}
+                    matched = {id(node): slot for node, slot in match_trees(nodes, _wrapper(flat))[1]}
                 same = sum(len(b.text) for b in blocks if id(b) in matched)
                 texts.append([b.text for b in blocks])
                 slots.append([matched.get(id(b), -1) for b in blocks])
@@ -298,9 +378,11 @@ def _match_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _wrappers(pages: DataFrame) -> DataFrame:
     """One page of each host, the same in every run, as an outline."""
-    usable = pages.where("host IS NOT NULL").where(F.octet_length("html").between(1, WRAPPER_BYTES)).withColumn("mark", F.xxhash64("html"))
-    marks = written(usable.groupBy("host").agg(F.min("mark").alias("mark")), "wrapper-marks")
-    chosen = join_results(usable.select("host", "mark", "html"), marks, ["host", "mark"], "left_semi").select("host", "html")
+    size = F.greatest(F.octet_length("html"), F.lit(WRAPPER_BYTES))
+    usable = pages.where("host IS NOT NULL AND octet_length(html) > 0").select("host", "html", size.alias("size"), F.xxhash64("html").alias("mark"))
+    first = usable.groupBy("host").agg(F.min(F.struct("size", "mark")).alias("first"))
+    marks = written(first.select("host", "first.size", "first.mark"), "wrapper-marks")
+    chosen = join_results(usable, marks, ["host", "size", "mark"], "left_semi").select("host", "html")
     outlines = chosen.mapInArrow(_outline_pages, "host string, wrapper array<long>").where("size(wrapper) > 0")
     # Copies of the chosen page have the same outline.
     return written(outlines.groupBy("host").agg(F.first("wrapper").alias("wrapper")), "wrappers")

@@ -83,3 +83,26 @@ def test_matching_keeps_the_order():
     wrapper = pages._wrapper(tuple(pages.outline("<p>y<div><p>c<p>q<p>e</div><p>x")))
     count, matched = pages.match_trees(ours, wrapper)
     assert (count, sorted(node.text for node, _ in matched)) == (3, ["c", "e"])
+
+
+def test_large_pages_are_compared(spark):
+    """A site that has nothing but long pages of many elements has a wrapper too."""
+
+    def long_page(first, last, paragraphs, i, varying):
+        return plain_boxes(first, last, [f"{p} {i} {k}" for k in range(2500) for p in paragraphs[:1]], i, varying)
+
+    rows, _ = site(random.Random(3), "large.example", 6, long_page)
+    assert all(len(html) > pages.WRAPPER_BYTES for *_, html in rows)
+    result = pages.extract_main_text(spark.createDataFrame([(*r, None, None, None) for r in rows], PAGES)).collect()
+    for row in result:
+        i = row.page_id % 1000
+        assert [block.split()[-2:] for block in row.text.split("\n\n")] == [[str(i), str(k)] for k in range(2500)]
+
+
+@pytest.mark.parametrize("kept, wide", [(1 << 20, 64), (1, 64), (1, 0)])
+def test_best_pairs_in_parts(monkeypatch, kept, wide):
+    """Working rows out again, and with numpy, gives the same pairs: those that bring most, the first of equal ones."""
+    monkeypatch.setattr(pages, "KEPT_CELLS", kept)
+    monkeypatch.setattr(pages, "WIDE", wide)
+    rows = [([0, 2], [1, 1]), ([1], [3]), ([], []), ([0, 2], [1, 1]), ([1, 3], [1, 2]), ([3], [2])]
+    assert pages.best_pairs(rows, 4) == (7, [(0, 0), (1, 1), (3, 2), (4, 3)])
