@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basket.functions.dates import DateLike
 from basket.operators import clients, products
 from basket.session import shared_dir
+from basket.sources.tables import spread_for_growth
 
 
 def class_transitions(snapshots: DataFrame, snapshot_col: str, key: str, classes: Sequence[str]) -> DataFrame:
@@ -39,6 +40,9 @@ def class_transitions(snapshots: DataFrame, snapshot_col: str, key: str, classes
         key,
         *[F.col(c).alias(f"from_{c}") for c in classes],
     )
+    # Rows of few bytes take many times the memory when they are sorted: the tasks of the join follow their number.
+    rows = snapshots.count()
+    current, previous = (spread_for_growth(side, rows, "_snap", key) for side in (current, previous))
     moves = current.join(previous, ["_snap", key], "full_outer").where(
         (F.col("_snap") > F.lit(first)) & (F.col("_snap") <= F.lit(last))
     )

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 from basket.operators import clients, transitions
+from basket.sources import tables
 from basket.sources.tables import read_purchases
 
 
@@ -40,3 +41,18 @@ def test_class_transitions_by_hand(spark):
         (february, "B", "Y", None, None, 1),
         (february, None, None, "A", "Y", 1),
     }
+
+
+def test_tasks_of_the_join_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    sides = []
+
+    def spread(df, rows, *cols):
+        sides.append(tables.spread_for_growth(df, rows, *cols))
+        return sides[-1]
+
+    monkeypatch.setattr(transitions, "spread_for_growth", spread, raising=False)
+    rows = [(dt.date(2024, month, 31), client, month) for month in (7, 8) for client in range(100)]
+    moves = transitions.class_transitions(spark.createDataFrame(rows, "snapshot date, client_id int, r int"), "snapshot", "client_id", ["r"])
+    assert [tuple(row) for row in moves.collect()] == [(dt.date(2024, 8, 31), 7, 8, 100)]
+    assert [side.rdd.getNumPartitions() for side in sides] == [20, 20]
