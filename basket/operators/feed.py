@@ -166,11 +166,11 @@ def decode_feed(fetches: DataFrame, answers: DataFrame | None = None, records: i
     # explode fails the job on it.  The check is a projection, so the optimizer
     # never evaluates it on rows that the semi join drops.
     marker = F.array(F.lit(None).cast(RAW_RECORD_SCHEMA))
-    decoded = bodies.select(
-        "source_date", "page", "fetch_id", F.coalesce(_decoded_records(F.col("body")), marker).alias("_records")
-    )
-    exploded = decoded.select(
-        "source_date", "page", "fetch_id", F.posexplode("_records").alias("line_no", "_record")
+    # Exploding the expression itself, not a column that holds it: for a column
+    # Spark adds a filter on its size, which decodes every answer once more.
+    records_of_body = F.coalesce(_decoded_records(F.col("body")), marker)
+    exploded = bodies.select(
+        "source_date", "page", "fetch_id", F.posexplode(records_of_body).alias("line_no", "_record")
     )
     failure = F.concat(F.lit("cannot decode chosen feed answer fetch_id="), F.col("fetch_id").cast("string"))
     exploded = exploded.withColumn(
@@ -234,22 +234,21 @@ def violations(raw_discount: Column, typed: dict[str, Column]) -> Column:
         ("total_mismatch", F.coalesce(total != (price - discount) * quantity, F.lit(False))),
     ]
     assert tuple(name for name, _ in checks) == RULES
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    # As text first: array functions with a lambda, array_compact among them, are interpreted for every record.
+    broken = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in checks])
+    return F.when(broken == "", F.array().cast("array<string>")).otherwise(F.split(broken, ","))
 
 
 def check_records(decoded: DataFrame) -> DataFrame:
     """Decoded records with their typed values (prefixed ``t_``) and ``violations``.
 
-    One projection: nothing is shuffled.  This is the shared input of the
+    Projections only: nothing is shuffled.  The rules judge the typed columns,
+    so each value is converted once.  This is the shared input of the
     accepted rows, the quarantine and the audit.
     """
-    typed = typed_columns()
-    viol = violations(F.col("discount_per_item"), typed)
-    return decoded.select(
-        *decoded.columns,
-        *[expr.alias(f"t_{name}") for name, expr in typed.items()],
-        viol.alias("violations"),
-    )
+    typed = decoded.select(*decoded.columns, *[expr.alias(f"t_{name}") for name, expr in typed_columns().items()])
+    values = {name: F.col(f"t_{name}") for name in TYPED_COLUMNS}
+    return typed.withColumn("violations", violations(F.col("discount_per_item"), values))
 
 
 def record_violations(checked: DataFrame) -> DataFrame:

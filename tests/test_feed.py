@@ -164,6 +164,14 @@ def test_load_cases(spark):
     assert rows[len(CASES) + 1].violations == [] and rows[0].violations == []
 
 
+def test_answers_are_decoded_and_values_converted_once(spark):
+    decoded = feed.decode_feed(fetch_log(spark, [json.dumps([BASE])]))
+    typed, checked = (df._jdf.queryExecution().optimizedPlan().toString() for df in (feed.typed_records(decoded), feed.check_records(decoded)))
+    filters = [line for line in checked.splitlines() if "Filter" in line.split("(")[0]]
+    assert not [line for line in filters if "from_json" in line]
+    assert checked.count("gettimestamp(") == typed.count("gettimestamp(") > 0
+
+
 def test_choice_of_answers_and_bad_bodies(spark):
     good = json.dumps([BASE, BASE])
     rows = [
