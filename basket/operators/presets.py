@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from basket.functions.dates import in_period, purchase_date, scale_period_start
 from basket.operators import clients, cohorts, products
 from basket.schema import ANALYSES, SCALES
-from basket.sources.tables import spread_for_growth
+from basket.sources.tables import spread_for_growth, sums_by_day
 
 # Upper bound on (preset, day) rows that may be broadcast: presets are a
 # hand-made configuration table, so anything larger is a mistake.
@@ -99,12 +99,8 @@ def preset_abc_xyz(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     """ABC/XYZ rows of every valid abc_xyz preset, keyed by preset_id."""
     days = preset_days(valid_presets(presets, "abc_xyz"))
     purchases = _within(purchases, days)
-    daily = purchases.withColumn("purchase_date", purchase_date()).groupBy("product_id", "purchase_date").agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum("discount_per_item").alias("discount_per_item"),
-        F.sum("total_price").alias("total_price"),
-    )
-    rows = _in_presets(daily, days, purchases.count(), "product_id").withColumn(
+    lines = purchases.count()
+    rows = _in_presets(products.daily_product_sales(purchases, lines), days, lines, "product_id").withColumn(
         "period_start", scale_period_start(F.col("scale"), F.col("purchase_date"))
     )
     stats = products.stats_from_periods(products.sales_by_period(rows, "period_start", ["preset_id"]), ["preset_id"])
@@ -118,8 +114,8 @@ def preset_rfm(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     """
     days = preset_days(valid_presets(presets, "rfm"))
     purchases = _within(purchases, days)
-    daily = clients.daily_client_spend(purchases)
-    rows = _in_presets(daily, days, purchases.count(), "client_id")
+    lines = purchases.count()
+    rows = _in_presets(clients.daily_client_spend(purchases, lines=lines), days, lines, "client_id")
     # as_of depends on the preset alone, so grouping by it too changes nothing.
     as_of = F.coalesce(F.col("as_of"), F.current_date())
     measures = clients.measures_from_days(rows, as_of, ["preset_id", "as_of"])
@@ -132,10 +128,9 @@ def preset_cohort_ltv(purchases: DataFrame, presets: DataFrame) -> DataFrame:
     """Cohort LTV rows of every valid cohort_ltv preset, keyed by preset_id."""
     days = preset_days(valid_presets(presets, "cohort_ltv"))
     purchases = _within(purchases, days)
-    daily = purchases.withColumn("purchase_date", purchase_date()).groupBy("client_id", "purchase_date").agg(
-        F.sum("total_price").alias("total_price")
-    )
-    rows = _in_presets(daily, days, purchases.count(), "client_id").withColumn("purchase_datetime", F.col("purchase_date").cast("timestamp_ntz"))
+    lines = purchases.count()
+    daily = sums_by_day(purchases, lines, ["client_id"], {"total_price": F.sum("total_price")})
+    rows = _in_presets(daily, days, lines, "client_id").withColumn("purchase_datetime", F.col("purchase_date").cast("timestamp_ntz"))
     return cohorts.ltv_from_client_months(cohorts.client_month_revenue(rows, ["preset_id"]), ["preset_id"])
 
 

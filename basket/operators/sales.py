@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basket.functions.dates import DateLike, as_date, in_period, normalise_scale, period_start, purchase_date
+from basket.functions.dates import DateLike, as_date, in_period, normalise_scale, period_start
 from basket.functions.money import cents, divide_exactly, ratio_money
 from basket.schema import MONEY_SUM, SCALES
-from basket.sources.tables import spread_for_growth
+from basket.sources.tables import spread_for_growth, sums_by_day
 
 
 def calendar_periods(purchases: DataFrame, start: DateLike, end: DateLike, scales: Sequence[str]) -> DataFrame:
@@ -34,15 +34,14 @@ def sales_dynamics(purchases: DataFrame, start: DateLike, end: DateLike, scales:
     """
     scales = [normalise_scale(s) for s in scales]
     lines = purchases.where(in_period(start, end))
-    orders = (
-        lines.groupBy("client_id", purchase_date().alias("day"))
-        .agg(
-            F.sum("total_price").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.sum(F.coalesce(F.col("discount_per_item"), F.lit(0)) * F.col("quantity")).alias("discount"),
-        )
-    )
-    orders = spread_for_growth(orders, lines.count(), "client_id").withColumn(
+    rows = lines.count()
+    sums = {
+        "revenue": F.sum("total_price"),
+        "quantity": F.sum("quantity"),
+        "discount": F.sum(F.coalesce(F.col("discount_per_item"), F.lit(0)) * F.col("quantity")),
+    }
+    orders = sums_by_day(lines, rows, ["client_id"], sums).withColumnRenamed("purchase_date", "day")
+    orders = spread_for_growth(orders, rows, "client_id").withColumn(
         "is_first", F.col("day") == F.min("day").over(Window.partitionBy("client_id"))
     )
     starts = F.array(*[F.struct(F.lit(s).alias("scale"), period_start(s, F.col("day")).alias("period_start")) for s in scales])
